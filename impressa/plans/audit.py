@@ -234,3 +234,68 @@ def plan_kpi_attainment(spark: SparkSession, data_dir: str, run_epoch: int = AUD
     return out.select("campaign_id", "kpi_type", "planned", "rate", "kpi_goal",
                       F.when((F.col("kpi_goal").isNotNull()) & (F.col("kpi_goal") != 0),
                              F.col("rate") / F.col("kpi_goal")).alias("attainment"))
+
+
+# Reference SQL (DuckDB, over views named as the tables) for the audits of the 09:10 run at hour 9.
+AUDIT_SCOPE_CTE = r"""
+WITH parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(hour, '\s*([0-9]+)\s*(,\s*([0-9]+)\s*)?')
+                 THEN CAST(coalesce(nullif(regexp_extract(hour, ',\s*([0-9]+)', 1), ''),
+                                    regexp_extract(hour, '^\s*([0-9]+)', 1)) AS INTEGER) END AS hour_last
+  FROM slot_forecasts),
+inp AS (SELECT * FROM parsed WHERE zone_id > 0 AND hour_last >= 9),
+plan AS (SELECT * FROM published_plans WHERE ends_with(slice_id, '_1773652200') AND zone_id > 0),
+missing_c AS (SELECT DISTINCT campaign_id FROM inp WHERE campaign_id NOT IN (SELECT campaign_id FROM plan)),
+missing_z AS (SELECT DISTINCT zone_id FROM inp WHERE zone_id NOT IN (SELECT zone_id FROM plan)),
+overruns AS (
+  SELECT p.campaign_id, p.planned, coalesce(g.lt, 0) AS lifetime_impressions, coalesce(g.un, 0) AS units
+  FROM (SELECT campaign_id, sum(buy_at_most) AS planned FROM plan GROUP BY campaign_id) p
+  LEFT JOIN (SELECT campaign_id, max(lifetime_impressions) AS lt, min(units) AS un FROM inp GROUP BY campaign_id) g
+  USING (campaign_id)
+  WHERE (p.planned + coalesce(g.lt, 0))::DOUBLE > 1.1::DOUBLE * coalesce(g.un, 0)),
+outliers AS (
+  SELECT slice_id, start_time, end_time FROM plan
+  WHERE year(make_timestamp(start_time * 1000000)) <> 2026 OR year(make_timestamp(end_time * 1000000)) <> 2026),
+zero_fill AS (
+  SELECT zone_id, sum(buy_at_most) AS planned, sum(forecast) AS forecast FROM plan GROUP BY zone_id
+  HAVING sum(forecast) > 0 AND sum(buy_at_most) = 0)
+"""
+
+MISSING_PLAN_CAMPAIGNS_SQL = AUDIT_SCOPE_CTE + "SELECT * FROM missing_c"
+
+MISSING_PLAN_ZONES_SQL = AUDIT_SCOPE_CTE + "SELECT * FROM missing_z"
+
+CAMPAIGN_UNIT_OVERRUNS_SQL = AUDIT_SCOPE_CTE + "SELECT * FROM overruns"
+
+PLAN_TIME_OUTLIERS_SQL = AUDIT_SCOPE_CTE + "SELECT * FROM outliers"
+
+ZERO_FILL_ZONES_SQL = AUDIT_SCOPE_CTE + "SELECT * FROM zero_fill"
+
+PLAN_VALIDATION_REPORT_SQL = AUDIT_SCOPE_CTE + """
+SELECT * FROM (VALUES
+  ('campaign_presence', CASE WHEN (SELECT count(*) FROM missing_c) > 0 THEN 'Warning' ELSE 'Passed' END),
+  ('campaign_unit_limit', CASE WHEN (SELECT count(*) FROM overruns) > 0 THEN 'Failed' ELSE 'Passed' END),
+  ('time', CASE WHEN (SELECT count(*) FROM outliers) > 0 THEN 'Failed' ELSE 'Passed' END),
+  ('zone_fill', CASE WHEN (SELECT count(*) FROM zero_fill) > 0 THEN 'Warning' ELSE 'Passed' END),
+  ('zone_presence', CASE WHEN (SELECT count(*) FROM missing_z) > 0 THEN 'Warning' ELSE 'Passed' END),
+  ('empty', CASE WHEN (SELECT count(*) FROM plan) = 0 THEN 'Failed' ELSE 'Passed' END),
+  ('current_hour', CASE WHEN (SELECT count(*) FROM plan
+                              WHERE hour(make_timestamp(start_time * 1000000)) <= 9
+                                AND 9 <= hour(make_timestamp(end_time * 1000000))) > 0
+                        THEN 'Passed' ELSE 'Failed' END)
+) AS t("check", result)"""
+
+PLAN_KPI_ATTAINMENT_SQL = """
+WITH plan AS (SELECT * FROM published_plans WHERE ends_with(slice_id, '_1773652200') AND buy_at_most > 0
+              AND kpi_type IN ('CTR', 'Interaction')),
+per AS (SELECT campaign_id, max(kpi_type) AS kpi_type, sum(buy_at_most) AS planned,
+               sum(CASE WHEN kpi_score IS NOT NULL THEN
+                   (CASE WHEN kpi_type = 'Interaction' THEN kpi_score * 0.01::DOUBLE ELSE kpi_score END) * buy_at_most
+                   END) AS num,
+               sum(CASE WHEN kpi_score IS NOT NULL THEN buy_at_most END) AS den
+        FROM plan GROUP BY campaign_id),
+goals AS (SELECT campaign_id, max(kpi_goal) AS kpi_goal FROM hourly_forecasts GROUP BY campaign_id)
+SELECT p.campaign_id, p.kpi_type, p.planned, CASE WHEN p.den > 0 THEN p.num / p.den END AS rate, g.kpi_goal,
+       CASE WHEN g.kpi_goal IS NOT NULL AND g.kpi_goal <> 0 AND p.den > 0 THEN (p.num / p.den) / g.kpi_goal
+       END AS attainment
+FROM per p LEFT JOIN goals g USING (campaign_id)"""

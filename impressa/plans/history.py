@@ -129,3 +129,52 @@ def publish_latest_plan(spark: SparkSession, data_dir: str, output_root: str | N
     messages = message_lines(batched, PUBLISHED_COLUMNS, strategy_id)
     publish(plan.select(*PUBLISHED_COLUMNS), messages, root, int(latest))
     return plan.select(*PUBLISHED_COLUMNS)
+
+
+# Reference SQL (DuckDB, over views named as the tables) for the jobs above.
+RUNS_CTE = """
+WITH runs AS (
+  SELECT *, CAST(split_part(slice_id, '_', 1) AS BIGINT) AS n, CAST(split_part(slice_id, '_', 2) AS BIGINT) AS run_epoch
+  FROM published_plans)
+"""
+
+CURRENT_PLAN_BY_SLICE_SQL = RUNS_CTE + """
+SELECT zone_id, hour, banner_id, campaign_id, country, region, slice_id, run_epoch, buy_at_most, forecast
+FROM (SELECT *, row_number() OVER (PARTITION BY zone_id, hour, banner_id, campaign_id, country, region
+                                   ORDER BY run_epoch DESC, n DESC) AS rk FROM runs)
+WHERE rk = 1"""
+
+SLICE_BATCHES_SQL = RUNS_CTE + """
+SELECT slice_id, run_epoch, i AS slice_position, i // 10 AS batch_fixed,
+       CASE WHEN i < extra * (small + 1) THEN i // (small + 1)
+            ELSE extra + (i - extra * (small + 1)) // small END AS batch_balanced
+FROM (SELECT *, r - small * k AS extra
+      FROM (SELECT *, r // k AS small
+            FROM (SELECT *, greatest(1, r // 10) AS k
+                  FROM (SELECT slice_id, run_epoch, row_number() OVER (PARTITION BY run_epoch ORDER BY n, slice_id) - 1 AS i,
+                               count(*) OVER (PARTITION BY run_epoch) AS r
+                        FROM runs WHERE buy_at_most <> 0))))"""
+
+PLAN_RUN_CHANGES_SQL = RUNS_CTE + """
+, per_run AS (SELECT run_epoch, zone_id, hour, banner_id, campaign_id, country, region, sum(buy_at_most) AS buy
+              FROM runs GROUP BY ALL),
+pairs AS (SELECT run_epoch, lag(run_epoch) OVER (ORDER BY run_epoch) AS prev_epoch
+          FROM (SELECT DISTINCT run_epoch FROM runs)),
+keys AS (SELECT p.run_epoch, p.prev_epoch, k.zone_id, k.hour, k.banner_id, k.campaign_id, k.country, k.region
+         FROM pairs p JOIN per_run k ON k.run_epoch IN (p.run_epoch, p.prev_epoch)
+         WHERE p.prev_epoch IS NOT NULL GROUP BY ALL)
+SELECT k.run_epoch, k.zone_id, k.hour, k.banner_id, k.campaign_id, k.country, k.region,
+       coalesce(b.buy, 0) AS before_buy, coalesce(a.buy, 0) AS after_buy,
+       coalesce(a.buy, 0) - coalesce(b.buy, 0) AS change
+FROM keys k
+LEFT JOIN per_run a ON a.run_epoch = k.run_epoch AND a.zone_id IS NOT DISTINCT FROM k.zone_id
+  AND a.hour IS NOT DISTINCT FROM k.hour AND a.banner_id = k.banner_id AND a.campaign_id = k.campaign_id
+  AND a.country IS NOT DISTINCT FROM k.country AND a.region IS NOT DISTINCT FROM k.region
+LEFT JOIN per_run b ON b.run_epoch = k.prev_epoch AND b.zone_id IS NOT DISTINCT FROM k.zone_id
+  AND b.hour IS NOT DISTINCT FROM k.hour AND b.banner_id = k.banner_id AND b.campaign_id = k.campaign_id
+  AND b.country IS NOT DISTINCT FROM k.country AND b.region IS NOT DISTINCT FROM k.region
+WHERE k.hour >= hour(make_timestamp(k.run_epoch * 1000000)) AND coalesce(a.buy, 0) - coalesce(b.buy, 0) <> 0"""
+
+PUBLISH_LATEST_PLAN_SQL = RUNS_CTE + """
+SELECT slice_id, hour, zone_id, banner_id, weight, country, region, buy_at_most, kpi_type, kpi_score, is_programmatic
+FROM runs WHERE run_epoch = (SELECT max(run_epoch) FROM runs) AND buy_at_most <> 0"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from impressa.functions.targeting import targeting_predicate
 from impressa.operators.ordering import attach_row
 from impressa.operators.prepare import prepare_slots
-from impressa.plans.inputs import CURRENT_HOUR, zone_supply
+from impressa.plans.inputs import CURRENT_HOUR, SLOT_CTE, zone_supply
 from impressa.sources.tables import HOURLY_FORECASTS, hourly_forecasts, slot_forecasts, zone_requests
 
 log = logging.getLogger(__name__)
@@ -184,3 +184,83 @@ def approx_heavy_zones(spark: SparkSession, data_dir: str, threshold: float = 0.
     total = per_zone.agg(F.sum("_rows").alias("_total"))
     out = attach_row(per_zone, total).withColumn("share_estimate", F.col("_rows") / F.col("_total"))
     return out.where(F.col("share_estimate") >= threshold).select("zone_id", "share_estimate")
+
+
+# Reference SQL (DuckDB, over views named as the tables) for the reports above.
+HOURLY_COLUMN_LIST = ", ".join(f.name for f in HOURLY_FORECASTS.fields)
+
+CONFLICTING_SLICE_KEYS_SQL = """
+SELECT zone_id, hour, country, region, banner_id, campaign_id, sum(n) AS row_count, count(*) AS variants,
+       min(forecast) AS forecast_low, max(forecast) AS forecast_high
+FROM (SELECT zone_id, hour, country, region, banner_id, campaign_id, forecast, today_impressions, kpi_score,
+             count(*) AS n FROM hourly_forecasts GROUP BY ALL)
+GROUP BY zone_id, hour, country, region, banner_id, campaign_id HAVING count(*) > 1"""
+
+DUPLICATE_SLICE_ROWS_SQL = f"""
+SELECT {HOURLY_COLUMN_LIST}, count(*) AS copies FROM hourly_forecasts GROUP BY ALL HAVING count(*) > 1"""
+
+INPUT_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.name.lower()}' AS column_name, count(*) AS row_count, count(*) - count({f.name}) AS nulls "
+    f"FROM hourly_forecasts" for f in HOURLY_FORECASTS.fields)
+
+LATE_ARRIVAL_PROFILE_SQL = """
+SELECT zone_id, hour, count(*) AS row_count, count(*) FILTER (WHERE late) AS late_rows,
+       CAST(max(CASE WHEN late THEN floor(lateness) END) AS BIGINT) AS max_lateness_seconds
+FROM (SELECT zone_id, hour, epoch_us(received_at) / 1000000.0 - (1773619200 + 3600 * hour) AS lateness,
+             epoch_us(received_at) / 1000000.0 - (1773619200 + 3600 * hour) >= 0 AS late
+      FROM hourly_forecasts WHERE zone_id > 0)
+GROUP BY zone_id, hour"""
+
+ZONE_SUPPLY_SQL_CTE = """
+WITH zone_supply AS (
+  SELECT zone_id, sum(forecast) AS supply
+  FROM (SELECT DISTINCT zone_id, hour, country, region, forecast FROM hourly_forecasts WHERE zone_id > 0)
+  GROUP BY zone_id)
+"""
+
+ZONE_REQUEST_RECONCILIATION_SQL = ZONE_SUPPLY_SQL_CTE + """
+SELECT coalesce(s.zone_id, r.zone_id) AS zone_id, s.supply, r.requests,
+       CASE WHEN r.requests <> 0 THEN s.supply::DOUBLE / r.requests END AS ratio
+FROM zone_supply s FULL JOIN (SELECT zone_id, max(requests) AS requests FROM zone_requests GROUP BY zone_id) r
+  USING (zone_id)
+WHERE coalesce(s.zone_id, r.zone_id) >= 1"""
+
+SILENT_ZONE_FILTER_SQL = ZONE_SUPPLY_SQL_CTE + """
+SELECT zone_id, supply, p.p75 FROM zone_supply,
+       (SELECT quantile_cont(supply, 0.75) AS p75 FROM zone_supply) p
+WHERE supply > p.p75 AND zone_id NOT IN (SELECT zone_id FROM zone_requests WHERE zone_id IS NOT NULL)"""
+
+DEFAULT_HOURLY_FAN_OUT_SQL = """
+SELECT d.zone_id, d.banner_id, d.campaign_id, k.k::INTEGER AS k,
+       e.e - 3600 * k.k - 3599 AS start_time, e.e - 3600 * k.k AS end_time
+FROM (SELECT * FROM slot_forecasts WHERE zone_id < 0) d, (SELECT max(end_time) AS e FROM slot_forecasts) e,
+     (SELECT unnest(range(0, 15)) AS k) k"""
+
+DYNAMIC_CTR_CTE = SLOT_CTE + """
+, prep AS (
+  SELECT *, coalesce(CAST(floor(greatest(0.0, (CASE WHEN skip_daily_goal IS NOT DISTINCT FROM false
+                                                 THEN needed_daily_quota - today_impressions
+                                                 ELSE units - lifetime_impressions END)::DOUBLE) * 1.1::DOUBLE)
+                     AS BIGINT), 0) AS remaining,
+         coalesce(dma, 'nan') || '|' || coalesce(country, 'nan') || '|' || coalesce(region, 'nan') AS features
+  FROM valid
+  WHERE (coalesce(needed_daily_quota <> 0, true) OR coalesce(skip_daily_goal <> false, true)) AND hour_last >= 9),
+g AS (
+  SELECT zone_id, banner_id, campaign_id, hours, features, needed_daily_quota,
+         CASE WHEN units - lifetime_impressions <> 0
+                   AND (kpi_goal * units - lifetime_numerator_metric) IS NOT NULL THEN least(1.0, greatest(0.0,
+              (kpi_goal * units - lifetime_numerator_metric) / (units - lifetime_impressions)::DOUBLE)) END AS g1,
+         CASE WHEN remaining <> 0
+                   AND (kpi_goal * (lifetime_impressions + remaining) - lifetime_numerator_metric) IS NOT NULL
+              THEN least(1.0, greatest(0.0,
+              (kpi_goal * (lifetime_impressions + remaining) - lifetime_numerator_metric) / remaining::DOUBLE)) END AS g2
+  FROM prep WHERE kpi_type = 'CTR')
+"""
+
+DYNAMIC_CTR_GOALS_SQL = DYNAMIC_CTR_CTE + """
+SELECT zone_id, banner_id, campaign_id, hours, features, g1, g2, least(g1, g2) AS goal_low, greatest(g1, g2) AS goal_high
+FROM g"""
+
+KPI_CEILING_GOALS_SQL = DYNAMIC_CTR_CTE + """
+SELECT campaign_id, max(greatest(g1, g2)) AS upper, (SELECT CAST(floor(max(needed_daily_quota) * 0.1::DOUBLE) AS BIGINT) FROM g) AS penalty
+FROM g WHERE greatest(g1, g2) IS NOT NULL GROUP BY campaign_id"""

@@ -119,3 +119,34 @@ def merge_forecast_resends(spark: SparkSession, data_dir: str, table: str | None
     table = table or fresh_folder(spark, "current_slices")
     rows = read_declared(spark, table_path(data_dir, "hourly_forecasts"), HOURLY_FORECASTS, "hourly_forecasts")
     return merge_resends(spark, rows, table)
+
+
+# Reference SQL (DuckDB, over views named as the tables) for the jobs above.
+INGEST_HOURLY_FORECASTS_SQL = f"""
+SELECT {", ".join(HOURLY_COLUMNS)} FROM hourly_forecasts
+WHERE hour BETWEEN 0 AND 23 AND coalesce(forecast >= 0, true) AND coalesce(kpi_score BETWEEN 0 AND 1, true)
+  AND banner_id > 0 AND campaign_id > 0"""
+
+INGEST_SLOT_FORECASTS_SQL = r"""
+WITH parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(hour, '\s*([0-9]+)\s*(,\s*([0-9]+)\s*)?')
+                 THEN CAST(regexp_extract(hour, '^\s*([0-9]+)', 1) AS INTEGER) END AS hour_first,
+            CASE WHEN regexp_full_match(hour, '\s*([0-9]+)\s*(,\s*([0-9]+)\s*)?')
+                 THEN CAST(coalesce(nullif(regexp_extract(hour, ',\s*([0-9]+)', 1), ''),
+                                    regexp_extract(hour, '^\s*([0-9]+)', 1)) AS INTEGER) END AS hour_last
+  FROM slot_forecasts)
+SELECT *, array_to_string(range(hour_first, hour_last + 1), ',') AS hours FROM parsed
+WHERE hour_first IS NOT NULL AND hour_last IS NOT NULL AND hour_first <= hour_last AND hour_last <= 23
+  AND hour_first >= 0"""
+
+MERGE_FORECAST_RESENDS_SQL = f"""
+SELECT {", ".join(HOURLY_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY zone_id, banner_id, campaign_id, hour, country, region
+      ORDER BY received_at DESC NULLS LAST, forecast DESC NULLS LAST, today_impressions DESC NULLS LAST,
+               kpi_score DESC NULLS LAST, {", ".join(c + " DESC NULLS LAST" for c in HOURLY_COLUMNS
+                                                     if c not in RESEND_KEY + ["received_at", "forecast",
+                                                                               "today_impressions", "kpi_score"])}
+      ) AS rk
+  FROM hourly_forecasts)
+WHERE rk = 1"""

@@ -205,3 +205,31 @@ def stream_plan_audit(spark: SparkSession, data_dir: str, output_root: str | Non
                                       "programmatic_rows bigint, zones bigint, campaigns bigint, "
                                       "time_outliers bigint, over_forecast bigint, last_published timestamp")
     return board.select(*AUDIT_COLUMNS)
+
+
+# Reference SQL (DuckDB, over views named as the tables) for the final results of the jobs above.
+STREAM_FORECAST_INGEST_SQL = f"""
+SELECT {", ".join(HOURLY_COLUMNS)} FROM hourly_forecasts
+WHERE hour BETWEEN 0 AND 23 AND coalesce(forecast >= 0, true) AND coalesce(kpi_score BETWEEN 0 AND 1, true)
+  AND banner_id > 0 AND campaign_id > 0
+  AND NOT (zone_id > 0 AND epoch_us(received_at) >= (1773619200::BIGINT + 3600 * hour) * 1000000)"""
+
+STREAM_ZONE_HOUR_SUPPLY_SQL = """
+WITH rows AS (
+  SELECT * FROM hourly_forecasts
+  WHERE zone_id > 0 AND forecast IS NOT NULL AND forecast >= 0 AND coalesce(kpi_score BETWEEN 0 AND 1, true)
+    AND hour BETWEEN 0 AND 23 AND banner_id > 0 AND campaign_id > 0
+    AND epoch_us(received_at) < (1773619200::BIGINT + 3600 * hour) * 1000000),
+cells AS (SELECT zone_id, hour, country, region, arg_max(forecast, (received_at, forecast)) AS forecast,
+                 count(*) AS n FROM rows GROUP BY ALL)
+SELECT zone_id, hour, sum(forecast) AS supply, count(*) AS cells, sum(n) AS row_count FROM cells GROUP BY zone_id, hour"""
+
+STREAM_PLAN_AUDIT_SQL = """
+SELECT CAST(split_part(slice_id, '_', 2) AS BIGINT) AS run_epoch, count(*) AS row_count,
+       coalesce(sum(CASE WHEN buy_at_most > 0 THEN buy_at_most ELSE 0 END), 0) AS planned,
+       count(*) FILTER (WHERE zone_id = -1) AS default_rows, count(*) FILTER (WHERE buy_at_most = -1) AS programmatic_rows,
+       count(DISTINCT CASE WHEN zone_id > 0 THEN zone_id END) AS zones, count(DISTINCT campaign_id) AS campaigns,
+       count(*) FILTER (WHERE year(make_timestamp(start_time * 1000000)) <> 2026
+                           OR year(make_timestamp(end_time * 1000000)) <> 2026) AS time_outliers,
+       count(*) FILTER (WHERE zone_id > 0 AND buy_at_most > forecast) AS over_forecast
+FROM published_plans GROUP BY 1"""
