@@ -190,3 +190,21 @@ def default_slice_uniqueness(prepared: DataFrame) -> DataFrame:
     """Banners with more than one fallback row (exact repeats included)."""
     return (fallback_rows(prepared).groupBy("banner_id").agg(F.count(F.lit(1)).alias("fallback_rows"))
             .where(F.col("fallback_rows") > 1))
+
+
+def soft_goal_shortfall(allocation: DataFrame, goals: DataFrame, keys: Sequence[str], sense: str = ">=",
+                        coefficient: str | None = None, free_band: float = 0.0) -> DataFrame:
+    """How far an allocation misses each soft goal, and what that costs.
+
+    ``goals`` holds ``keys``, ``target`` and ``penalty``; the goal is
+    ``sum(coefficient * buy_at_most) sense target`` over the allocation rows
+    of each key (a plain sum without a coefficient).  Misses within
+    ``free_band`` times the target are free.
+    """
+    weight = F.col(coefficient) if coefficient else F.lit(1.0)
+    sums = allocation.groupBy(*keys).agg(F.sum(weight * F.col("buy_at_most")).alias("achieved"))
+    out = goals.join(sums, list(keys), "left").withColumn("achieved", F.coalesce(F.col("achieved"), F.lit(0.0)))
+    band = F.abs(F.col("target")) * F.lit(free_band)
+    gap = (F.col("target") - F.col("achieved")) if sense == ">=" else (F.col("achieved") - F.col("target"))
+    out = out.withColumn("shortfall", F.greatest(F.lit(0.0), gap - band))
+    return out.withColumn("cost", F.col("shortfall") * F.col("penalty"))

@@ -125,3 +125,34 @@ def zone_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "published_plans")
+
+
+_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(),
+          "boolean": T.BooleanType()}
+
+
+def _layout(spec: str) -> T.StructType:
+    return T.StructType([T.StructField(n, _TYPES[t]) for n, t in
+                         (item.strip().split(" ") for item in spec.split(","))])
+
+
+# Positional layouts of headerless tab-separated slice files, in column order.
+PACING19 = _layout(
+    "hour string, zone_id bigint, region string, country string, dma string, start_time bigint, "
+    "end_time bigint, forecast bigint, banner_id bigint, campaign_id bigint, limitation string, "
+    "lifetime_impressions bigint, today_impressions bigint, needed_daily_quota bigint, skip_daily_goal int, "
+    "weight double, priority string, units bigint, experiment_precentage string")
+CTR24 = _layout(
+    "hour string, zone_id bigint, region string, country string, dma string, start_time bigint, "
+    "end_time bigint, forecast bigint, kpi_forecast double, banner_id bigint, campaign_id bigint, "
+    "limitation string, lifetime_impressions bigint, today_impressions bigint, needed_daily_quota bigint, "
+    "skip_daily_goal boolean, weight double, priority string, units bigint, experiment_precentage string, "
+    "lifetime_clicks bigint, today_clicks bigint, kpi_type string, kpi_goal double")
+VALIDATION25 = SLOT_FORECASTS
+V3_23 = _layout(
+    "hour int, zone_id bigint, region string, country string, domain string, forecast bigint, "
+    "kpi_forecast double, banner_id bigint, campaign_id bigint, limitation string, lifetime_impressions bigint, "
+    "today_impressions bigint, needed_daily_quota bigint, skip_daily_goal boolean, weight double, "
+    "priority string, units bigint, experiment_precentage string, lifetime_metric_numerator bigint, "
+    "today_metric_numerator bigint, kpi_type string, kpi_goal double, is_programmatic boolean")
+LAYOUTS = {"pacing19": PACING19, "ctr24": CTR24, "validation25": VALIDATION25, "v3_23": V3_23}

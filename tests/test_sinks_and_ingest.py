@@ -70,3 +70,22 @@ def test_resend_merge_is_idempotent_and_batch_independent(spark):
     both = ingest.merge_resends(spark, rows.where(F.col("hour") >= 12), split)
     assert both.exceptAll(once).count() == 0 and once.exceptAll(both).count() == 0
     assert [f.name for f in once.schema.fields] == [f.name for f in HOURLY_FORECASTS.fields]
+
+
+def test_tsv_slices_fail_on_a_wrong_width_row(spark):
+    from impressa.sources.readers import read_slices
+    d = tempfile.mkdtemp(prefix="tsv-")
+    # Made-up slice rows in the 19-column layout; the second row lacks its last column.
+    good = "\t".join(["8,11", "5", "NY", "US", "501", "1773648000", "1773662399", "40", "11", "1", "-1",
+                      "0", "0", "100", "0", "1.0", "normal", "5000", "0"])
+    with open(os.path.join(d, "part-00000"), "w") as f:
+        f.write(good + "\n")
+    assert read_slices(spark, d, "pacing19").count() == 1
+    with open(os.path.join(d, "part-00001"), "w") as f:
+        f.write(good.rsplit("\t", 1)[0] + "\n")
+    try:
+        read_slices(spark, d, "pacing19").collect()
+    except Exception as e:
+        assert "FAILFAST" in str(e) or "Malformed" in str(e) or "malformed" in str(e).lower()
+    else:
+        raise AssertionError("a short row must fail the read")
