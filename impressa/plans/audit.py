@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from impressa.functions.epoch import outside_year, utc_hour
 from impressa.operators import limits as L
 from impressa.operators.prepare import campaign_rollup, kept_daily_rows, parse_slots
 from impressa.plans.inputs import CURRENT_HOUR, prepared
@@ -62,9 +63,8 @@ def unit_overruns(inp: DataFrame, plan: DataFrame, limit: float = 1.1) -> DataFr
 
 
 def time_outliers(plan: DataFrame, year: int = PLAN_YEAR) -> DataFrame:
-    def outside(c: str):
-        return F.year(F.timestamp_seconds(F.col(c))) != year
-    return plan.where(outside("start_time") | outside("end_time")).select("slice_id", "start_time", "end_time")
+    bad = outside_year(F.col("start_time"), year) | outside_year(F.col("end_time"), year)
+    return plan.where(bad).select("slice_id", "start_time", "end_time")
 
 
 def zero_fill(plan: DataFrame) -> DataFrame:
@@ -75,8 +75,8 @@ def zero_fill(plan: DataFrame) -> DataFrame:
 
 def hour_covered(plan: DataFrame, current_hour: int) -> DataFrame:
     """One row: whether some plan row's UTC hour window holds the current hour."""
-    start_h = F.hour(F.timestamp_seconds(F.col("start_time")))
-    end_h = F.hour(F.timestamp_seconds(F.col("end_time")))
+    start_h = utc_hour(F.col("start_time"))
+    end_h = utc_hour(F.col("end_time"))
     return plan.agg(F.coalesce(F.bool_or((start_h <= current_hour) & (F.lit(current_hour) <= end_h)),
                                F.lit(False)).alias("covered"))
 

@@ -3,14 +3,14 @@ runs, message batches per run, and publishing the latest run."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from impressa.functions.epoch import utc_hour
 from impressa.operators.ordering import row_position
 from impressa.plans.assembly import balanced_batch, fixed_batch
-from impressa.session import fresh_folder, path_exists
+from impressa.session import fresh_folder
+from impressa.sources.keyed_table import KeyedTable
 from impressa.sources.tables import published_plans
 from impressa.sources.writers import message_lines, publish, snapshot_name
 
@@ -46,24 +46,18 @@ CURRENT_PLAN_COLUMNS = ["zone_id", "hour", "banner_id", "campaign_id", "country"
 def merge_current_plan(spark: SparkSession, plans: DataFrame, table_path: str) -> DataFrame:
     """Upsert plan rows into a persistent current-plan table keyed by the slice key.
 
-    The table is rewritten as the latest row per key over its old content and
-    the new rows, so merging the same rows again leaves it unchanged.  Each
-    merge writes a new version folder and a pointer to it; readers follow
-    the pointer, so a failed merge never leaves a half-written table.
+    Per key the table keeps the row of the latest run (largest ``n`` within
+    it).  Only the (hour, zone bucket) partitions the rows touch are
+    rewritten, so merging one run costs in proportion to that run; merging
+    the same rows again leaves the table unchanged.
     """
-    versions = f"{table_path}/versions"
-    pointer = f"{table_path}/_current"
+    def latest(rows: DataFrame) -> DataFrame:
+        best = rows.groupBy(*SLICE_KEY).agg(F.max(F.struct("run_epoch", "n", "slice_id", "buy_at_most",
+                                                           "forecast")).alias("_b"))
+        return best.select(*SLICE_KEY, "_b.slice_id", "_b.run_epoch", "_b.buy_at_most", "_b.forecast", "_b.n")
+
     incoming = latest_per_slice(plans).select(*CURRENT_PLAN_COLUMNS, "n")
-    if path_exists(spark, pointer):
-        current = spark.read.parquet(spark.read.text(pointer).first()[0])
-        incoming = (current.unionByName(incoming)
-                    .groupBy(*SLICE_KEY).agg(F.max(F.struct("run_epoch", "n", "slice_id", "buy_at_most",
-                                                            "forecast")).alias("_b"))
-                    .select(*SLICE_KEY, "_b.slice_id", "_b.run_epoch", "_b.buy_at_most", "_b.forecast", "_b.n"))
-    target = f"{versions}/{uuid.uuid4().hex}"
-    incoming.select(*CURRENT_PLAN_COLUMNS, "n").write.mode("overwrite").parquet(target)
-    spark.createDataFrame([(target,)], "value string").coalesce(1).write.mode("overwrite").text(pointer)
-    return spark.read.parquet(target)
+    return KeyedTable(spark, table_path).merge(incoming, latest)
 
 
 def current_plan_by_slice(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
@@ -87,7 +81,7 @@ def plan_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                           "run_epoch").select(F.col("later").alias("run_epoch"), *SLICE_KEY,
                                               F.col("buy").alias("before_buy"))
     both = after.drop("prev_epoch").join(before, ["run_epoch", *SLICE_KEY], "full")
-    run_hour = F.hour(F.timestamp_seconds(F.col("run_epoch")))
+    run_hour = utc_hour(F.col("run_epoch"))
     return (both.where(F.col("hour") >= run_hour)
             .select("run_epoch", *SLICE_KEY,
                     F.coalesce(F.col("before_buy"), F.lit(0)).cast("bigint").alias("before_buy"),

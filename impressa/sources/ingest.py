@@ -3,14 +3,13 @@ and the upsert of re-sent forecasts into a current-slices table."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from impressa.functions.slots import with_slot_columns
-from impressa.session import fresh_folder, path_exists
+from impressa.session import fresh_folder
+from impressa.sources.keyed_table import KeyedTable
 from impressa.sources.tables import HOURLY_FORECASTS, SLOT_FORECASTS, table_path
 
 HOURLY_COLUMNS = [f.name for f in HOURLY_FORECASTS.fields]
@@ -100,18 +99,13 @@ def latest_resends(rows: DataFrame) -> DataFrame:
 def merge_resends(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
     """Upsert rows into the current-slices table at ``table``.
 
-    Every merge writes a new version and then repoints ``_current`` at it, so
-    readers never see a half-written table; merging the same rows again
-    leaves the content unchanged.
+    Only the (hour, zone bucket) partitions the rows touch are rewritten; a
+    new manifest then points readers at them, so readers never see a
+    half-written table.  Merging the same rows again leaves the content
+    unchanged, in any order and any split into batches.
     """
-    pointer = f"{table}/_current"
-    incoming = rows.select(*HOURLY_COLUMNS)
-    if path_exists(spark, pointer):
-        incoming = spark.read.parquet(spark.read.text(pointer).first()[0]).unionByName(incoming)
-    target = f"{table}/versions/{uuid.uuid4().hex}"
-    latest_resends(incoming).write.mode("overwrite").parquet(target)
-    spark.createDataFrame([(target,)], "value string").coalesce(1).write.mode("overwrite").text(pointer)
-    return spark.read.parquet(target).select(*HOURLY_COLUMNS)
+    keyed = KeyedTable(spark, table)
+    return keyed.merge(rows.select(*HOURLY_COLUMNS), latest_resends).select(*HOURLY_COLUMNS)
 
 
 def merge_forecast_resends(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

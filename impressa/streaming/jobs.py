@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from impressa.operators.prepare import COUNTERS, eligible_daily, fill_missing, supplied
 from impressa.functions.budget import remaining_budget
+from impressa.functions.epoch import outside_year
 from impressa.plans.history import with_run
 from impressa.session import fresh_folder, path_exists
 from impressa.sources.ingest import HOURLY_COLUMNS, hourly_problem
@@ -168,7 +169,7 @@ def stream_plan_audit(spark: SparkSession, data_dir: str, output_root: str | Non
     p = with_run(file_stream(spark, data_dir, "published_plans", PUBLISHED_PLANS, max_files))
 
     def outside(c: str):
-        return F.year(F.timestamp_seconds(F.col(c))) != PLAN_YEAR
+        return outside_year(F.col(c), PLAN_YEAR)
 
     parts = p.groupBy("run_epoch", "zone_id", "campaign_id").agg(
         F.count(F.lit(1)).alias("rows"),

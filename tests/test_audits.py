@@ -45,3 +45,16 @@ def test_each_corruption_changes_its_verdict(spark):
     assert verdicts(inp, plan.where(F.lit(False)))["empty"] == "Failed"
     late = plan.withColumn("start_time", F.lit(NINE + 7200)).withColumn("end_time", F.lit(NINE + 10799))
     assert verdicts(inp, late)["current_hour"] == "Failed"
+
+
+def test_hours_and_years_do_not_depend_on_the_session_time_zone(spark):
+    inp, plan = good(spark)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert set(verdicts(inp, plan).values()) == {"Passed"}
+        edge = plan.withColumn("end_time", F.lit(1798761599))
+        assert verdicts(inp, edge)["time"] == "Passed"
+        assert verdicts(inp, plan.withColumn("end_time", F.lit(1798761600)))["time"] == "Failed"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -89,3 +89,17 @@ def test_tsv_slices_fail_on_a_wrong_width_row(spark):
         assert "FAILFAST" in str(e) or "Malformed" in str(e) or "malformed" in str(e).lower()
     else:
         raise AssertionError("a short row must fail the read")
+
+
+def test_a_merge_rewrites_only_the_partitions_it_touches(spark):
+    from impressa.sources.keyed_table import KeyedTable
+    rows = hourly_forecasts(spark, data_dir("sf0.001"))
+    table = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "t")
+    ingest.merge_resends(spark, rows, table)
+    keyed = KeyedTable(spark, table)
+    before = {(r["part_hour"], r["part_bucket"]): r["version"] for r in keyed._manifest().collect()}
+    ingest.merge_resends(spark, rows.where(F.col("hour") == 5), table)
+    after = {(r["part_hour"], r["part_bucket"]): r["version"] for r in keyed._manifest().collect()}
+    assert before.keys() == after.keys()
+    changed = {k for k in after if after[k] != before[k]}
+    assert changed and all(h == 5 for h, _ in changed)
