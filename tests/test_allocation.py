@@ -142,3 +142,17 @@ def test_a_stopped_run_resumes_from_its_last_round(spark):
     assert second.optimal and second.stopped_by == "optimal" and second.rounds > 1
     fresh = allocate_candidates(spark, prep, os.path.join(os.path.dirname(state), "fresh"))
     assert second.allocated == fresh.allocated
+
+
+def test_replan_optimum_never_rises_and_matches_the_hour_nine_optimum(spark):
+    from impressa.plans.allocation import allocation_optimality_certificate, replan_optimum_by_hour
+    d = data_dir("sf0.001")
+    rows = sorted(replan_optimum_by_hour(spark, d).collect(), key=lambda r: r["current_hour"])
+    assert [r["current_hour"] for r in rows] == list(range(24))
+    values = [r["optimum"] for r in rows]
+    assert all(a >= b for a, b in zip(values, values[1:]))
+    cert = allocation_optimality_certificate(spark, d).first()
+    assert cert["optimal"] and rows[9]["optimum"] == cert["optimum"]
+    cand = rows[9]["candidates"]
+    from impressa.plans.inputs import allocation_candidates
+    assert cand == allocation_candidates(spark, d).count()
