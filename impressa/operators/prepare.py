@@ -151,8 +151,8 @@ def prepare_slots(slots: DataFrame, current_hour: int, headroom: float = 1.1) ->
     Rows need a quota or a skip flag, slots must end at or after the current
     hour, the slot in progress keeps its share of forecast, ``features`` is
     ``dma|country|region`` (a null written ``nan``) and ``remaining`` carries
-    the headroom.  A reversed or unreadable slot fails the job, since it would
-    otherwise empty the plan without notice.
+    the headroom.  Rows whose slot does not parse or is reversed are left out
+    here; the ingestion job quarantines them with a reason.
     """
     rows = parse_slots(eligible_either(slots))
     kept = rows.where(F.col("slot_problem").isNull() & (F.col("hour_last") >= current_hour))

@@ -299,3 +299,23 @@ SELECT p.campaign_id, p.kpi_type, p.planned, CASE WHEN p.den > 0 THEN p.num / p.
        CASE WHEN g.kpi_goal IS NOT NULL AND g.kpi_goal <> 0 AND p.den > 0 THEN (p.num / p.den) / g.kpi_goal
        END AS attainment
 FROM per p LEFT JOIN goals g USING (campaign_id)"""
+
+
+def published_plan_regret(spark: SparkSession, data_dir: str, current_hour: int = CURRENT_HOUR,
+                          run_epoch: int = AUDIT_RUN, state_path: str | None = None) -> DataFrame:
+    """Per campaign, what the published run buys in real zones against the maximal allocation.
+
+    ``regret`` is the maximal allocation's impressions minus the plan's, so a
+    positive value is supply the run left unsold for that campaign; the
+    column total equals the maximum minus the plan's total.
+    """
+    from impressa.plans.allocation import allocate_candidates
+    prep = prepared(spark, data_dir, current_hour)
+    res = allocate_candidates(spark, prep, state_path or fresh_folder(spark, "published_plan_regret"))
+    best = res.edges.groupBy("campaign_id").agg(F.sum("flow").cast("bigint").alias("maximal"))
+    plan = (_bought_plan(spark, data_dir, run_epoch).where((F.col("zone_id") > 0) & (F.col("hour") >= current_hour))
+            .groupBy("campaign_id").agg(F.sum("buy_at_most").cast("bigint").alias("published")))
+    out = best.join(plan, "campaign_id", "full").select(
+        "campaign_id", F.coalesce(F.col("published"), F.lit(0)).alias("published"),
+        F.coalesce(F.col("maximal"), F.lit(0)).alias("maximal"))
+    return out.withColumn("regret", F.col("maximal") - F.col("published"))
