@@ -1,7 +1,7 @@
 """A keyed table that merges rows by rewriting only the partitions they touch.
 
 Rows live in partitions ``(hour, bucket)`` where the bucket is a hash of the
-zone; a small manifest (one row per partition, at most 24 x ``buckets``)
+zone; a small manifest (one row per partition, at most 25 x ``buckets``)
 says which version folder holds each partition.  A merge reads the touched
 partitions, combines them with the incoming rows, writes them as a new
 version and then writes a new manifest; readers follow the manifest named
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from impressa.session import path_exists
 
-PARTITION_BUCKETS = 64
+# Zone buckets per hour; size it so a partition holds a few hundred megabytes on a given cluster.
+PARTITION_BUCKETS = 16
 
 
 class KeyedTable:
@@ -74,7 +75,10 @@ class KeyedTable:
                        .join(F.broadcast(touched), ["part_hour", "part_bucket"], "left_semi"))
             tagged = current.unionByName(tagged)
         combined = combine(tagged.drop("part_hour", "part_bucket"))
+        # Rebalance on the partition columns: about one file per partition, and adaptive
+        # execution splits a partition that a hot zone makes large.
         (combined.withColumn("part_hour", F.col(self.hour_col).cast("int")).withColumn("part_bucket", self._bucket())
+         .hint("rebalance", "part_hour", "part_bucket")
          .write.mode("overwrite").partitionBy("part_hour", "part_bucket").parquet(version))
         written = touched.withColumn("version", F.lit(version))
         if manifest is not None:
