@@ -121,9 +121,9 @@ def plan_validation_report(spark: SparkSession, data_dir: str, output_path: str
     verdict raises :class:`PlanValidationFailed` after the report is written,
     which is how a scheduler sees the job fail.
     """
-    path = output_path or fresh_folder(spark, "plan_validation_report")
+    folder = output_path or fresh_folder(spark, "plan_validation_report")
     inp, plan = _scope(spark, data_dir, current_hour, run_epoch)
-    write_report(validation_report(inp, plan, current_hour, year), path)
+    path = write_report(validation_report(inp, plan, current_hour, year), folder)
     report = spark.read.option("header", True).option("sep", "\t").schema("check string, result string").csv(path)
     failed = [r["check"] for r in report.where(F.col("result") == "Failed").collect()]
     if failed:

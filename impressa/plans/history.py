@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from impressa.functions.epoch import utc_hour
 from impressa.operators.ordering import row_position
 from impressa.plans.assembly import balanced_batch, fixed_batch
-from impressa.session import fresh_folder
+from impressa.session import attempt_path, fresh_folder
 from impressa.sources.keyed_table import KeyedTable
 from impressa.sources.tables import published_plans
 from impressa.sources.writers import message_lines, publish, snapshot_name
@@ -115,13 +115,14 @@ def publish_latest_plan(spark: SparkSession, data_dir: str, output_root: str | N
     p = with_run(published_plans(spark, data_dir))
     latest = p.agg(F.max("run_epoch")).first()[0]
     rows = p.where((F.col("run_epoch") == latest) & (F.col("buy_at_most") != 0))
-    rows.write.mode("overwrite").parquet(f"{root}/plan")
-    plan = spark.read.parquet(f"{root}/plan")
+    plan_path = attempt_path(f"{root}/plan")
+    rows.write.parquet(plan_path)
+    plan = spark.read.parquet(plan_path)
     pos = row_position(plan, [], ["n", "slice_id"], "position", bucket=F.floor(F.col("n") / POSITION_BUCKET))
     rows_n = plan.count()
     batched = pos.withColumn("batch", balanced_batch(F.col("position"), F.lit(rows_n)))
     messages = message_lines(batched, PUBLISHED_COLUMNS, strategy_id)
-    publish(plan.select(*PUBLISHED_COLUMNS), messages, root, int(latest))
+    publish(spark, plan.select(*PUBLISHED_COLUMNS), messages, root, int(latest))
     return plan.select(*PUBLISHED_COLUMNS)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -90,3 +91,33 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file written by :func:`write_text`."""
     return "\n".join(r.value for r in spark.read.text(path).collect())
+
+
+def attempt_path(base: str, name: str = "v") -> str:
+    """A new folder name below ``base`` that no earlier run can have used.
+
+    Names sort by creation time, so the newest finished attempt is the last
+    one.  Writers never overwrite: a retried or repeated write goes to a new
+    attempt, and readers pick a finished one.
+    """
+    return f"{base.rstrip('/')}/{name}-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def finished_attempts(spark: SparkSession, base: str, name: str | None = None) -> list[str]:
+    """Full paths of the finished attempts below ``base`` (those with ``_SUCCESS``), oldest first.
+
+    With ``name`` only attempts whose name starts with ``name + '-'`` count.
+    """
+    out = []
+    for child in list_folders(spark, base):
+        if name is not None and not child.startswith(f"{name}-"):
+            continue
+        if path_exists(spark, f"{base.rstrip('/')}/{child}/_SUCCESS"):
+            out.append(f"{base.rstrip('/')}/{child}")
+    return sorted(out, key=lambda p: p.rsplit("/", 1)[-1].split("-", 1)[-1])
+
+
+def latest_attempt(spark: SparkSession, base: str, name: str | None = None) -> str | None:
+    """The newest finished attempt below ``base``, or None."""
+    done = finished_attempts(spark, base, name)
+    return done[-1] if done else None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from impressa.functions.slots import with_slot_columns
-from impressa.session import fresh_folder
+from impressa.session import attempt_path, fresh_folder
 from impressa.sources.keyed_table import KeyedTable
 from impressa.sources.tables import HOURLY_FORECASTS, SLOT_FORECASTS, table_path
 
@@ -55,9 +55,10 @@ def ingest_hourly(spark: SparkSession, source: str, output_root: str) -> DataFra
     """Typed slice table partitioned by hour, plus a quarantine of rejected rows with a reason."""
     raw = read_declared(spark, source, HOURLY_FORECASTS, "hourly_forecasts")
     good, bad = split_valid(raw, hourly_problem())
-    good.write.mode("overwrite").partitionBy("hour").parquet(f"{output_root}/slices")
-    bad.write.mode("overwrite").parquet(f"{output_root}/quarantine")
-    return spark.read.parquet(f"{output_root}/slices").select(*HOURLY_COLUMNS)
+    slices, quarantine = attempt_path(f"{output_root}/slices"), attempt_path(f"{output_root}/quarantine")
+    good.write.partitionBy("hour").parquet(slices)
+    bad.write.parquet(quarantine)
+    return spark.read.parquet(slices).select(*HOURLY_COLUMNS)
 
 
 def ingest_hourly_forecasts(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -72,9 +73,10 @@ def ingest_slots(spark: SparkSession, source: str, output_root: str) -> DataFram
     parsed = with_slot_columns(raw, "hour")
     good = parsed.where(F.col("slot_problem").isNull()).drop("slot_problem")
     bad = parsed.where(F.col("slot_problem").isNotNull()).withColumnRenamed("slot_problem", "reason")
-    good.write.mode("overwrite").parquet(f"{output_root}/slots")
-    bad.write.mode("overwrite").parquet(f"{output_root}/quarantine")
-    return spark.read.parquet(f"{output_root}/slots").select(*SLOT_COLUMNS, "hour_first", "hour_last", "hours")
+    slots, quarantine = attempt_path(f"{output_root}/slots"), attempt_path(f"{output_root}/quarantine")
+    good.write.parquet(slots)
+    bad.write.parquet(quarantine)
+    return spark.read.parquet(slots).select(*SLOT_COLUMNS, "hour_first", "hour_last", "hours")
 
 
 def ingest_slot_forecasts(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:

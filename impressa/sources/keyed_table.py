@@ -4,20 +4,19 @@ Rows live in partitions ``(hour, bucket)`` where the bucket is a hash of the
 zone; a small manifest (one row per partition, at most 25 x ``buckets``)
 says which version folder holds each partition.  A merge reads the touched
 partitions, combines them with the incoming rows, writes them as a new
-version and then writes a new manifest; readers follow the manifest named
-by ``_current``, so a failed merge never leaves a half-written table and
-untouched partitions are never rewritten.
+version and then writes a new manifest; readers follow the newest finished
+manifest, so a failed merge never leaves a half-written table, untouched
+partitions are never rewritten and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impressa.session import path_exists
+from impressa.session import attempt_path, latest_attempt
 
 # Zone buckets per hour; size it so a partition holds a few hundred megabytes on a given cluster.
 PARTITION_BUCKETS = 16
@@ -36,10 +35,8 @@ class KeyedTable:
         return F.pmod(F.xxhash64(F.col(self.zone_col)), F.lit(self.buckets)).cast("int")
 
     def _manifest(self) -> DataFrame | None:
-        pointer = f"{self.path}/_current"
-        if not path_exists(self.spark, pointer):
-            return None
-        return self.spark.read.parquet(self.spark.read.text(pointer).first()[0])
+        latest = latest_attempt(self.spark, f"{self.path}/manifests")
+        return None if latest is None else self.spark.read.parquet(latest)
 
     def read(self, columns: list[str] | None = None) -> DataFrame | None:
         """The current content, or None before the first merge."""
@@ -67,7 +64,7 @@ class KeyedTable:
                                                                                             self._bucket())
         touched = tagged.select("part_hour", "part_bucket").distinct()
         manifest = self._manifest()
-        version = f"{self.path}/versions/{uuid.uuid4().hex}"
+        version = attempt_path(f"{self.path}/versions")
         if manifest is not None:
             current = self.read()
             current = (current.withColumn("part_hour", F.col(self.hour_col).cast("int"))
@@ -79,13 +76,10 @@ class KeyedTable:
         # execution splits a partition that a hot zone makes large.
         (combined.withColumn("part_hour", F.col(self.hour_col).cast("int")).withColumn("part_bucket", self._bucket())
          .hint("rebalance", "part_hour", "part_bucket")
-         .write.mode("overwrite").partitionBy("part_hour", "part_bucket").parquet(version))
+         .write.partitionBy("part_hour", "part_bucket").parquet(version))
         written = touched.withColumn("version", F.lit(version))
         if manifest is not None:
             kept = manifest.join(touched, ["part_hour", "part_bucket"], "left_anti")
             written = kept.unionByName(written)
-        manifest_path = f"{self.path}/manifests/{uuid.uuid4().hex}"
-        written.coalesce(1).write.parquet(manifest_path)
-        (self.spark.createDataFrame([(manifest_path,)], "value string").coalesce(1)
-         .write.mode("overwrite").text(f"{self.path}/_current"))
+        written.coalesce(1).write.parquet(attempt_path(f"{self.path}/manifests", "m"))
         return self.read()

@@ -1,10 +1,10 @@
 """Structured Streaming jobs over forecast files and published plans.
 
 Every job reads its table as a file stream, keeps its progress and state in
-a checkpoint folder, and writes each micro-batch's output into a folder
-named by the batch id with ``overwrite``, so a batch that runs again after a
-failure replaces its own output instead of adding to it: each row lands
-exactly once.  :func:`run_until_caught_up` processes what has landed and
+a checkpoint folder, and writes each micro-batch's output into a new
+attempt folder named by the batch id.  Readers take one finished attempt
+per batch, so a batch that runs again after a failure never adds its rows
+twice and nothing is overwritten: each row lands exactly once.  :func:`run_until_caught_up` processes what has landed and
 stops; the same queries run continuously with another trigger.
 """
 
@@ -20,7 +20,7 @@ from impressa.operators.prepare import COUNTERS, eligible_daily, fill_missing, s
 from impressa.functions.budget import remaining_budget
 from impressa.functions.epoch import outside_year
 from impressa.plans.history import with_run
-from impressa.session import fresh_folder, path_exists
+from impressa.session import attempt_path, finished_attempts, fresh_folder
 from impressa.sources.ingest import HOURLY_COLUMNS, hourly_problem
 from impressa.sources.tables import HOURLY_FORECASTS, PUBLISHED_PLANS
 
@@ -66,19 +66,16 @@ def stream_forecast_ingest(spark: SparkSession, data_dir: str, output_root: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("reason", hourly_problem()).withColumn(
             "is_late", late(F.col("received_at"), F.col("hour"))).persist()
-        part = f"batch={batch_id}"
-        tagged.where(F.col("reason").isNotNull()).drop("is_late").write.mode("overwrite") \
-            .parquet(f"{root}/quarantine/{part}")
+        tagged.where(F.col("reason").isNotNull()).drop("is_late").write.parquet(batch_path(root, "quarantine",
+                                                                                            batch_id))
         ok = tagged.where(F.col("reason").isNull()).drop("reason")
-        ok.where(F.col("is_late")).drop("is_late").write.mode("overwrite").parquet(f"{root}/late/{part}")
-        ok.where(~F.col("is_late")).drop("is_late").write.mode("overwrite").parquet(f"{root}/slices/{part}")
+        ok.where(F.col("is_late")).drop("is_late").write.parquet(batch_path(root, "late", batch_id))
+        ok.where(~F.col("is_late")).drop("is_late").write.parquet(batch_path(root, "slices", batch_id))
         tagged.unpersist()
 
     run_until_caught_up(file_stream(spark, data_dir, "hourly_forecasts", HOURLY_FORECASTS, max_files),
                         f"{root}/_checkpoint", handle)
-    if not path_exists(spark, f"{root}/slices"):
-        return spark.createDataFrame([], HOURLY_FORECASTS)
-    return spark.read.parquet(f"{root}/slices").select(*HOURLY_COLUMNS)
+    return read_batches(spark, f"{root}/slices", HOURLY_FORECASTS).select(*HOURLY_COLUMNS)
 
 
 # -- live supply board -------------------------------------------------------------------
@@ -100,23 +97,38 @@ def stream_zone_hour_supply(spark: SparkSession, data_dir: str, output_root: str
         board = batch.groupBy("zone_id", "hour").agg(
             F.sum("latest.forecast").cast("bigint").alias("supply"), F.count(F.lit(1)).alias("cells"),
             F.sum("rows").cast("bigint").alias("row_count"))
-        board.write.mode("overwrite").parquet(f"{root}/board/batch={batch_id}")
-        board_pointer(spark, root, batch_id)
+        board.write.parquet(batch_path(root, "board", batch_id))
 
     run_until_caught_up(cells, f"{root}/_checkpoint", handle, output_mode="complete")
     return latest_board(spark, root, "zone_id bigint, hour int, supply bigint, cells bigint, row_count bigint")
 
 
-def board_pointer(spark: SparkSession, root: str, batch_id: int) -> None:
-    spark.createDataFrame([(batch_id,)], "batch long").coalesce(1).write.mode("overwrite").parquet(f"{root}/_latest")
+def batch_path(root: str, table: str, batch_id: int) -> str:
+    """A new attempt folder for one micro-batch's output of ``table``."""
+    return attempt_path(f"{root}/{table}", f"b{batch_id:012d}")
+
+
+def batch_outputs(spark: SparkSession, base: str) -> dict[int, str]:
+    """One finished attempt per micro-batch (the first), by batch id."""
+    chosen: dict[int, str] = {}
+    for path in finished_attempts(spark, base):
+        batch = int(path.rsplit("/", 1)[-1].split("-")[0][1:])
+        chosen.setdefault(batch, path)
+    return chosen
+
+
+def read_batches(spark: SparkSession, base: str, schema, exclude: int | None = None) -> DataFrame:
+    """Every micro-batch's output of a table, each batch once."""
+    paths = [p for b, p in sorted(batch_outputs(spark, base).items()) if b != exclude]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def latest_board(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The board written by the last finished batch."""
-    if not path_exists(spark, f"{root}/_latest"):
+    outputs = batch_outputs(spark, f"{root}/board")
+    if not outputs:
         return spark.createDataFrame([], schema)
-    latest = spark.read.parquet(f"{root}/_latest").first()[0]
-    return spark.read.parquet(f"{root}/board/batch={latest}")
+    return spark.read.parquet(outputs[max(outputs)])
 
 
 # -- campaign roll-up -----------------------------------------------------------------------
@@ -141,8 +153,7 @@ def stream_campaign_rollup(spark: SparkSession, data_dir: str, output_root: str
         per = per.withColumn("remaining", remaining_budget(F.lit(False), F.col("needed_daily_quota"),
                                                            F.col("today_impressions"), F.col("units"),
                                                            F.col("lifetime_impressions")))
-        per.write.mode("overwrite").parquet(f"{root}/board/batch={batch_id}")
-        board_pointer(spark, root, batch_id)
+        per.write.parquet(batch_path(root, "board", batch_id))
 
     run_until_caught_up(tuples, f"{root}/_checkpoint", handle, output_mode="complete")
     return latest_board(spark, root, "campaign_id bigint, banners bigint, lifetime_impressions bigint, "
@@ -154,6 +165,8 @@ def stream_campaign_rollup(spark: SparkSession, data_dir: str, output_root: str
 # -- plan audit ---------------------------------------------------------------------------
 AUDIT_COLUMNS = ["run_epoch", "row_count", "planned", "default_rows", "programmatic_rows", "zones", "campaigns",
                  "time_outliers", "over_forecast"]
+AUDIT_SCHEMA = ("run_epoch bigint, row_count bigint, planned bigint, default_rows bigint, programmatic_rows bigint, "
+                "zones bigint, campaigns bigint, time_outliers bigint, over_forecast bigint")
 
 
 def stream_plan_audit(spark: SparkSession, data_dir: str, output_root: str | None = None,
@@ -190,16 +203,15 @@ def stream_plan_audit(spark: SparkSession, data_dir: str, output_root: str | Non
             F.sum("time_outliers").cast("bigint").alias("time_outliers"),
             F.sum("over_forecast").cast("bigint").alias("over_forecast"),
             F.max("last_published").alias("last_published"))
-        board.write.mode("overwrite").parquet(f"{root}/board/batch={batch_id}")
-        saved = spark.read.parquet(f"{root}/board/batch={batch_id}")
+        board_path = batch_path(root, "board", batch_id)
+        board.write.parquet(board_path)
+        saved = spark.read.parquet(board_path)
         newest = saved.agg(F.max("last_published")).first()[0]
         closed = saved.where(F.unix_seconds(F.col("last_published")) < F.unix_seconds(F.lit(newest))
                              - closing_delay_seconds)
-        if path_exists(spark, f"{root}/closed"):
-            earlier = spark.read.parquet(f"{root}/closed").where(F.col("batch") != batch_id).select("run_epoch")
-            closed = closed.join(earlier, "run_epoch", "left_anti")
-        closed.select(*AUDIT_COLUMNS).write.mode("overwrite").parquet(f"{root}/closed/batch={batch_id}")
-        board_pointer(spark, root, batch_id)
+        earlier = read_batches(spark, f"{root}/closed", AUDIT_SCHEMA, exclude=batch_id).select("run_epoch")
+        closed = closed.join(earlier, "run_epoch", "left_anti")
+        closed.select(*AUDIT_COLUMNS).write.parquet(batch_path(root, "closed", batch_id))
 
     run_until_caught_up(parts, f"{root}/_checkpoint", handle, output_mode="complete")
     board = latest_board(spark, root, "run_epoch bigint, row_count bigint, planned bigint, default_rows bigint, "

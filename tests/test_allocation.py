@@ -137,7 +137,10 @@ def test_a_stopped_run_resumes_from_its_last_round(spark):
     first = allocate_candidates(spark, prep, state, max_rounds=1)
     assert first.rounds == 1 and not first.optimal and first.stopped_by == "round limit"
     assert first.allocated <= first.upper_bound
-    assert sorted(os.listdir(os.path.join(state, "rounds")))[-1] == "r000001"
+    problem = [n for n in os.listdir(state) if n.startswith("problem-")]
+    assert len(problem) == 1
+    rounds = sorted(n.split("-")[0] for n in os.listdir(os.path.join(state, problem[0], "rounds")))
+    assert rounds[-1] == "r000001"
     second = allocate_candidates(spark, prep, state)
     assert second.optimal and second.stopped_by == "optimal" and second.rounds > 1
     fresh = allocate_candidates(spark, prep, os.path.join(os.path.dirname(state), "fresh"))

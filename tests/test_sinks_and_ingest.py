@@ -22,12 +22,14 @@ def test_kpi_plan_files_round_trip(spark):
     plan = kpi_buying_plan(spark, d, root, current_hour=10, run_epoch=1773655200)
     rows = plan.collect()
     assert len(rows) == 5 and sorted(int(r["slice_id"].split("_")[0]) for r in rows) == list(range(5))
-    for folder in ("current", "2026_03_16_10"):
+    from impressa.session import latest_attempt
+    from impressa.sources.writers import current_plan_folder
+    for base in (current_plan_folder(spark, root), latest_attempt(spark, os.path.join(root, "2026_03_16_10"))):
         messages = [json.loads(line) for line in
-                    spark.read.text(os.path.join(root, folder, "plan_json")).toPandas()["value"]]
+                    spark.read.text(os.path.join(base, "plan_json")).toPandas()["value"]]
         assert len(messages) == 1 and messages[0]["buying_strategy_id"] == -1
         assert len(messages[0]["slices"]) == 5 and "KPI_SCORE" in messages[0]["slices"][0]
-        tsv = spark.read.option("header", True).option("sep", "\t").csv(os.path.join(root, folder, "plan_tsv"))
+        tsv = spark.read.option("header", True).option("sep", "\t").csv(os.path.join(base, "plan_tsv"))
         assert tsv.count() == 5 and "KPI_TYPE" in tsv.columns
 
 
@@ -41,11 +43,13 @@ def test_ingest_quarantines_bad_rows(spark):
     good.unionByName(bad).write.parquet(os.path.join(d, "hourly_forecasts.parquet"))
     out = os.path.join(tempfile.mkdtemp(prefix="ingest-out-"), "o")
     accepted = ingest.ingest_hourly_forecasts(spark, d, out)
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    from impressa.session import latest_attempt
+    quarantine = spark.read.parquet(latest_attempt(spark, os.path.join(out, "quarantine")))
     assert accepted.count() == 20 and quarantine.count() == 6
     assert set(r["reason"] for r in quarantine.select("reason").distinct().collect()) == {
         "hour outside 0 to 23", "negative forecast", "kpi_score outside 0 to 1"}
-    assert os.path.isdir(os.path.join(out, "slices", "hour=0")) or accepted.count() == 20
+    slices = latest_attempt(spark, os.path.join(out, "slices"))
+    assert any(n.startswith("hour=") for n in os.listdir(slices))
 
 
 def test_wrong_layout_fails_loudly(spark):

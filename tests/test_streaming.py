@@ -56,5 +56,5 @@ def test_plan_audit_over_split_plans(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="audit-"), "a")
     board = jobs.stream_plan_audit(spark, folder, out, max_files=1)
     assert_same_rows(board, duck(data_dir("sf0.001")), jobs.STREAM_PLAN_AUDIT_SQL)
-    closed = spark.read.parquet(os.path.join(out, "closed"))
+    closed = jobs.read_batches(spark, os.path.join(out, "closed"), jobs.AUDIT_SCHEMA)
     assert closed.count() == closed.select("run_epoch").distinct().count()
