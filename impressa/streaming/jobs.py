@@ -4,8 +4,9 @@ Every job reads its table as a file stream, keeps its progress and state in
 a checkpoint folder, and writes each micro-batch's output into a new
 attempt folder named by the batch id.  Readers take one finished attempt
 per batch, so a batch that runs again after a failure never adds its rows
-twice and nothing is overwritten: each row lands exactly once.  :func:`run_until_caught_up` processes what has landed and
-stops; the same queries run continuously with another trigger.
+twice and nothing is overwritten: each row lands exactly once.
+:func:`run_until_caught_up` processes what has landed and stops; the same
+queries run continuously with another trigger.
 """
 
 from __future__ import annotations
