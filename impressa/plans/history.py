@@ -12,7 +12,7 @@ from impressa.plans.assembly import balanced_batch, fixed_batch
 from impressa.session import attempt_path, fresh_folder
 from impressa.sources.keyed_table import KeyedTable
 from impressa.sources.tables import published_plans
-from impressa.sources.writers import message_lines, publish, snapshot_name
+from impressa.sources.writers import message_lines, publish
 
 SLICE_KEY = ["zone_id", "hour", "banner_id", "campaign_id", "country", "region"]
 # Width of a numbering bucket: slices of one run are numbered within runs of this many ids.
