@@ -58,3 +58,19 @@ def test_plan_audit_over_split_plans(spark):
     assert_same_rows(board, duck(data_dir("sf0.001")), jobs.STREAM_PLAN_AUDIT_SQL)
     closed = jobs.read_batches(spark, os.path.join(out, "closed"), jobs.AUDIT_SCHEMA)
     assert closed.count() == closed.select("run_epoch").distinct().count()
+
+
+def test_supply_board_survives_a_restart_without_double_counting(spark):
+    _, paths = split_table("hourly_forecasts", 4, seed=9)
+    staged = tempfile.mkdtemp(prefix="board-stage-")
+    for p in paths[:1]:
+        os.link(p, os.path.join(staged, os.path.basename(p)))
+    out = os.path.join(tempfile.mkdtemp(prefix="board-out-"), "b")
+    jobs.stream_zone_hour_supply(spark, staged, out, max_files=1)
+    # Land the remaining files, then restart on the same checkpoint.
+    for p in paths[1:]:
+        os.link(p, os.path.join(staged, os.path.basename(p)))
+    board = jobs.stream_zone_hour_supply(spark, staged, out, max_files=2)
+    assert_same_rows(board, duck(data_dir("sf0.001")), jobs.STREAM_ZONE_HOUR_SUPPLY_SQL)
+    again = jobs.stream_zone_hour_supply(spark, staged, out)
+    assert again.exceptAll(board).count() == 0 and board.exceptAll(again).count() == 0
