@@ -319,3 +319,27 @@ def published_plan_regret(spark: SparkSession, data_dir: str, current_hour: int
         "campaign_id", F.coalesce(F.col("published"), F.lit(0)).alias("published"),
         F.coalesce(F.col("maximal"), F.lit(0)).alias("maximal"))
     return out.withColumn("regret", F.col("maximal") - F.col("published"))
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Command line of the validation job: writes the report, exits 1 on any ``Failed``."""
+    import argparse
+
+    from impressa.session import build_session
+    p = argparse.ArgumentParser(description="Audit a published plan against its hour-range input.")
+    p.add_argument("--input", required=True, help="folder holding slot_forecasts and published_plans")
+    p.add_argument("--output", required=True, help="folder for the tab-separated report")
+    p.add_argument("--hour", type=int, default=CURRENT_HOUR, help="current UTC hour")
+    p.add_argument("--run-epoch", type=int, default=AUDIT_RUN, help="epoch seconds of the audited run")
+    p.add_argument("--year", type=int, default=PLAN_YEAR, help="plan year")
+    a = p.parse_args(argv)
+    spark = build_session("plan_validation_report")
+    try:
+        plan_validation_report(spark, a.input, a.output, a.hour, a.run_epoch, a.year, raise_on_failure=True)
+    except PlanValidationFailed:
+        return 1
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

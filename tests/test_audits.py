@@ -58,3 +58,15 @@ def test_hours_and_years_do_not_depend_on_the_session_time_zone(spark):
         assert verdicts(inp, plan.withColumn("end_time", F.lit(1798761600)))["time"] == "Failed"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_validation_job_exits_with_failure_only_on_failed(spark, tmp_path):
+    import os
+    from conftest import data_dir
+    from impressa.plans.audit import main
+    code = main(["--input", data_dir("sf0.001"), "--output", str(tmp_path / "report")])
+    report = [d for d in os.listdir(tmp_path / "report") if d.startswith("report-")]
+    assert len(report) == 1
+    rows = spark.read.option("header", True).option("sep", "\t").csv(str(tmp_path / "report" / report[0])).collect()
+    failed = any(r["result"] == "Failed" for r in rows)
+    assert code == (1 if failed else 0)
