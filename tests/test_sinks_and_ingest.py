@@ -107,3 +107,18 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark):
     assert before.keys() == after.keys()
     changed = {k for k in after if after[k] != before[k]}
     assert changed and all(h == 5 for h, _ in changed)
+
+
+def test_an_unreadable_file_fails_the_ingest(spark):
+    d = tempfile.mkdtemp(prefix="corrupt-")
+    hourly_forecasts(spark, data_dir("sf0.001")).limit(10).coalesce(1).write.parquet(os.path.join(d, "good"))
+    folder = os.path.join(d, "good")
+    # A made-up broken file among the good ones.
+    with open(os.path.join(folder, "part-99999-broken.parquet"), "wb") as f:
+        f.write(b"PAR1 this is not a parquet file PAR1")
+    try:
+        ingest.ingest_hourly(spark, folder, os.path.join(d, "out")).count()
+    except Exception as e:
+        assert "parquet" in str(e).lower() or "corrupt" in str(e).lower() or "footer" in str(e).lower()
+    else:
+        raise AssertionError("an unreadable file must fail the job")
