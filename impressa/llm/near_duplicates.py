@@ -25,7 +25,7 @@ from impressa.llm.words import mixed, shingles, text_bytes, words
 from impressa.operators.components import connected_components
 
 SIMILARITY = 0.8
-BANDS, ROWS = 16, 4
+BANDS, ROWS = 12, 3
 #: Document frequencies are counted per hashed shingle, in as many buckets as Spark's own HashingTF has.
 BUCKETS = 1 << 18
 #: Shingles sampled at once, so that the working arrays stay in the processor's cache.
@@ -33,6 +33,22 @@ BLOCK = 1 << 13
 #: Bytes of text that are turned into shingles at once.
 TEXT_BLOCK = 1 << 22
 
+def _gamma_quantiles(count: int) -> np.ndarray:
+    """Evenly spaced quantiles of the Gamma(2, 1) distribution, by bisection of 1 - (1 + x) exp(-x)."""
+    share = (np.arange(count) + 0.5) / count
+    low, high = np.zeros(count), np.full(count, 64.0)
+    for _ in range(60):
+        middle = (low + high) / 2
+        below = 1 - (1 + middle) * np.exp(-middle) < share
+        low, high = np.where(below, middle, low), np.where(below, high, middle)
+    return (low + high) / 2
+
+
+#: Random values of the sampling, looked up by 16 random bits each.
+_GAMMA = _gamma_quantiles(1 << 16).astype(np.float32)
+_INVERSE_GAMMA, _LOG_GAMMA = 1 / _GAMMA, np.log(_GAMMA)
+_UNIFORM = ((np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.float32)
+
 
 def _weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of every text: text number, hash and count; and a hash of each text's words in order."""
@@ -92,18 +108,19 @@ def _samples(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: i
     out = np.zeros((texts, BANDS * ROWS), dtype=np.uint64)
     full = np.flatnonzero(np.diff(begins))
     log_weight = np.log(weight.astype(np.float32))
-    scale, half = np.float32(2.0 ** -24), np.float32(2.0 ** -25)
     cost, draw = np.empty(len(shingle), dtype=np.float32), np.empty(len(shingle), dtype=np.float32)
-    unit = lambda bits: (bits & np.uint64(0xFFFFFF)).astype(np.float32) * scale + half
     for sample in range(BANDS * ROWS):
+        seed = np.uint64((2 * sample + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
         for at in range(0, len(shingle), BLOCK):
             part = slice(at, at + BLOCK)
-            one, two, three = (mixed(shingle[part], 3 * sample + k) for k in range(3))
-            r = -np.log(unit(one) * unit(one >> np.uint64(24)))
-            c = -np.log(unit(two) * unit(two >> np.uint64(24)))
-            beta = unit(three)
-            step = np.floor(log_weight[part] / r + beta)
-            cost[part] = np.log(c) - r * (step - beta + np.float32(1))
+            bits = shingle[part] * seed
+            bits ^= bits >> np.uint64(32)
+            bits *= np.uint64(0xD6E8FEB86659FD93)
+            bits ^= bits >> np.uint64(32)
+            one, two, three = (bits.view(np.uint16)[k::4].astype(np.intp) for k in range(3))
+            r, beta = _GAMMA[one], _UNIFORM[two]
+            step = np.floor(log_weight[part] * _INVERSE_GAMMA[one] + beta)
+            cost[part] = _LOG_GAMMA[three] - r * (step - beta + np.float32(1))
             draw[part] = step
         least = np.repeat(np.minimum.reduceat(cost, begins[full]), np.diff(begins)[full])
         chosen = np.flatnonzero(cost == least)

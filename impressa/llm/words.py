@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 #: Bytes of text hashed at once; keeps the working arrays in the processor's cache.
 BLOCK = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
+_STEP = np.uint64(0xD6E8FEB86659FD93)
 _WORD = np.zeros(256, dtype=bool)
 _WORD[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
 
@@ -43,6 +44,21 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of every span; spans follow each other and are not empty."""
+    out = np.empty(len(starts), dtype=np.uint64)
+    at = 0
+    while at < len(starts):
+        to = max(at + 1, int(np.searchsorted(starts, starts[at] + BLOCK)))
+        low, high = starts[at], ends[to - 1]
+        power, inverse = _powers(max(2 * BLOCK, 1 << int(high - low).bit_length()))
+        sums = np.zeros(high - low + 1, dtype=np.uint64)
+        np.cumsum((data[low:high].astype(np.uint64) + np.uint64(1)) * power[:high - low], out=sums[1:])
+        out[at:to] = (sums[ends[at:to] - low] - sums[starts[at:to] - low]) * inverse[starts[at:to] - low]
+        at = to
+    return mixed(out)
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of lower-case texts, and where each text's words begin in that list.
 
@@ -56,17 +72,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     first[cuts] = inside[cuts]
     last[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    out = np.empty(len(starts), dtype=np.uint64)
-    at = 0
-    while at < len(starts):
-        to = max(at + 1, int(np.searchsorted(starts, starts[at] + BLOCK)))
-        low, high = starts[at], ends[to - 1]
-        power, inverse = _powers(max(2 * BLOCK, 1 << int(high - low).bit_length()))
-        sums = np.zeros(high - low + 1, dtype=np.uint64)
-        np.cumsum((data[low:high].astype(np.uint64) + np.uint64(1)) * power[:high - low], out=sums[1:])
-        out[at:to] = (sums[ends[at:to] - low] - sums[starts[at:to] - low]) * inverse[starts[at:to] - low]
-        at = to
-    return mixed(out), np.searchsorted(starts, offsets)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingles(hashes: np.ndarray, begins: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -76,10 +82,14 @@ def shingles(hashes: np.ndarray, begins: np.ndarray, width: int = 5) -> tuple[np
     """
     counts = np.diff(begins)
     text = np.repeat(np.arange(len(counts)), counts)
-    left = np.repeat(begins[1:], counts) - np.arange(len(hashes))  # words from here to the text's end
-    at = np.flatnonzero((left >= width) | (left == np.repeat(counts, counts)))
-    total = np.zeros(len(at), dtype=np.uint64)
-    padded = np.concatenate([hashes, np.zeros(width, dtype=np.uint64)])
+    runs = max(0, len(hashes) - width + 1)
+    total = np.zeros(runs, dtype=np.uint64)
     for k in range(width):
-        total = mixed(total + np.where(left[at] > k, padded[at + k], np.uint64(0)), k)
-    return total, text[at]
+        total = total * _STEP + hashes[k:k + runs]
+    whole = text[:runs] == text[width - 1:]
+    few = np.flatnonzero((counts > 0) & (counts < width))
+    sums = np.zeros(len(few), dtype=np.uint64)
+    for k in range(width - 1):
+        more = counts[few] > k
+        sums[more] = sums[more] * _STEP + hashes[begins[few[more]] + k]
+    return (mixed(np.concatenate([total[whole], sums])), np.concatenate([text[:runs][whole], few]))
