@@ -124,6 +124,13 @@ def _refine(docs: DataFrame, cuts: DataFrame, shift: int, finer: int) -> tuple[D
     return found, found.agg(F.max("_docs")).first()[0] or 0
 
 
+def weights_in_turn(docs: DataFrame, turns: tuple[float, ...] = (5.0, 2.0, 1.0)) -> DataFrame:
+    """A weight for every source: sources in order of their names, null last, take turns."""
+    turn = F.pmod(F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1, F.lit(len(turns)))
+    return docs.select("source").distinct().select(
+        "source", F.array(*map(F.lit, turns))[turn.cast("int")].alias("weight"))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources takes from every document.
 
@@ -131,9 +138,6 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``doc_id, size, source_size, target, taken``.
     """
     docs = load(spark, data_dir, "documents")
-    names = docs.select("source").distinct()
-    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) % 3
-    weights = names.select("source", F.when(turn == 1, 5.0).when(turn == 2, 2.0).otherwise(1.0).alias("weight"))
     sizes = docs.select("doc_id", "source", word_count("text").alias("size"))
-    mixed = take(sizes, source_cuts(sizes, weights))
+    mixed = take(sizes, source_cuts(sizes, weights_in_turn(docs)))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

@@ -34,7 +34,7 @@ def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 @functools.lru_cache(maxsize=1)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, modulo 2 ** 64."""
     both = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
@@ -51,7 +51,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     while at < len(starts):
         to = max(at + 1, int(np.searchsorted(starts, starts[at] + BLOCK)))
         low, high = starts[at], ends[to - 1]
-        power, inverse = _powers(max(2 * BLOCK, 1 << int(high - low).bit_length()))
+        power, inverse = powers(max(2 * BLOCK, 1 << int(high - low).bit_length()))
         sums = np.zeros(high - low + 1, dtype=np.uint64)
         np.cumsum((data[low:high].astype(np.uint64) + np.uint64(1)) * power[:high - low], out=sums[1:])
         out[at:to] = (sums[ends[at:to] - low] - sums[starts[at:to] - low]) * inverse[starts[at:to] - low]
