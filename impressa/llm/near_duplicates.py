@@ -6,9 +6,11 @@ counts for little.  Improved consistent weighted sampling draws samples that two
 documents share with the probability of their weighted Jaccard similarity.
 Documents that share a band of samples are compared exactly.
 
-Within a band every document is compared with a few hub documents, not with all
-others.  Documents that turn out unlike a hub stay for the next round, in which
-twice as many hubs are drawn from them, until no band has two documents left.
+Within a band every document is compared with a hub document, not with all
+others; the bands draw different hubs, so a class is joined in several places.
+Documents without a link are grouped again by every two of their bands and
+compared with two more hubs.  The work thus grows with the documents and not with
+the square of a group; a link is missed if every hub the two meet is unlike one.
 """
 
 from __future__ import annotations
@@ -26,8 +28,12 @@ from impressa.operators.components import connected_components
 
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 3
+#: Hubs of every band in the first round, and of every two bands in the second.
+HUBS = (1, 2)
 #: Document frequencies are counted per hashed shingle, in as many buckets as Spark's own HashingTF has.
 BUCKETS = 1 << 18
+#: One of so many documents holds a shingle that begins to count as common; and the least weight of a shingle.
+COMMON, LEAST_WEIGHT = 20, 0.6
 #: Shingles sampled at once, so that the working arrays stay in the processor's cache.
 BLOCK = 1 << 13
 #: Bytes of text that are turned into shingles at once.
@@ -77,7 +83,11 @@ def _parts(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
 
 
 def shingle_weights(docs: DataFrame) -> np.ndarray:
-    """Weight of every shingle bucket: the logarithm of all documents over those that hold it.
+    """Weight of every shingle bucket: its inverse document frequency on a logarithmic scale.
+
+    A shingle in less than one of COMMON documents has weight 1, and none has less
+    than LEAST_WEIGHT: the text of a large group of near copies is itself common, and
+    its copies must not seem unlike because only their differences are rare.
 
     All documents count.  The result has a fixed size, whatever the corpus.
     """
@@ -99,7 +109,8 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
     total = int(documents[bucket < 0].sum())
     frequency = np.ones(BUCKETS)
     frequency[bucket[bucket >= 0]] = documents[bucket >= 0]
-    return np.log1p(total / np.minimum(frequency, max(total, 1))).astype(np.float32)
+    rarity = np.log(total / np.minimum(frequency, max(total, 1)) + 1e-9) / np.log(COMMON)
+    return np.clip(rarity, LEAST_WEIGHT, 1).astype(np.float32)
 
 
 def _samples(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
@@ -183,6 +194,19 @@ def _compared(pairs: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFr
         measured, "hub bigint, member bigint, similarity double")
 
 
+def _band_pairs(waiting: DataFrame) -> DataFrame:
+    """Put documents under every two of their bands.
+
+    Documents that share a quoted passage and nothing else meet in one band by chance,
+    but hardly in two.  Two documents that are 0.8 alike share two bands or more with a
+    probability of 0.997.
+    """
+    bands = waiting.groupBy("doc_id", "copies").agg(F.array_sort(F.collect_set("band")).alias("_bands"))
+    pairs = F.expr("""flatten(transform(_bands, (one, k) ->
+        transform(slice(_bands, k + 2, size(_bands)), other -> xxhash64(one, other))))""")
+    return bands.select("doc_id", "copies", F.explode(pairs).alias("band"))
+
+
 def near_duplicate_links(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
     """Links between near-duplicate texts, and the text that stands for each document.
 
@@ -193,16 +217,17 @@ def near_duplicate_links(docs: DataFrame, similarity: float = SIMILARITY) -> tup
     texts = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     weights = shingle_weights(texts)
     marks = stored(sketches(texts, weights), "near_duplicates")
-    firsts = marks.groupBy("key").agg(F.min("doc_id").alias("first_id"))
+    firsts = marks.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     members = stored(marks.select("doc_id", "key").distinct().join(firsts, "key").select("doc_id", "first_id"),
                      "near_duplicates")
-    filled = marks.filter("key != 0").join(firsts.select(F.col("first_id").alias("doc_id"), "key"), ["doc_id", "key"])
-    waiting = stored(filled.dropDuplicates(["doc_id"]).select("doc_id", F.explode("bands").alias("band")),
+    filled = marks.filter("key != 0").join(firsts.select(F.col("first_id").alias("doc_id"), "key", "copies"),
+                                             ["doc_id", "key"])
+    waiting = stored(filled.dropDuplicates(["doc_id"]).select("doc_id", "copies", F.explode("bands").alias("band")),
                      "near_duplicates")
-    links, hubs = None, 1
-    while True:
-        # The hubs of a band are its documents with the least hashes; bands differ in the order they use.
-        turn = F.xxhash64("doc_id", F.pmod("band", F.lit(4)))
+    links = None
+    for hubs in HUBS:
+        # Texts with the most copies are hubs first, then those with the least hashes in one of four orders.
+        turn = F.struct((-F.col("copies")).alias("copies"), F.xxhash64("doc_id", F.pmod("band", F.lit(4))).alias("turn"))
         sizes = waiting.groupBy("band").agg(F.count(F.lit(1)).alias("_size"),
                                             F.min(F.struct(turn.alias("_turn"), "doc_id")).alias("_least"))
         crowded = sizes.filter("_size > 1")
@@ -214,18 +239,17 @@ def near_duplicate_links(docs: DataFrame, similarity: float = SIMILARITY) -> tup
                      .filter(F.col("_rank") <= hubs).select("band", F.col("doc_id").alias("hub")))
         met = stored(waiting.join(drawn, "band").filter("hub != doc_id")
                      .select("band", F.least("hub", "doc_id").alias("hub"), F.greatest("hub", "doc_id").alias("member"),
-                             F.col("doc_id")), "near_duplicates")
+                             F.col("doc_id"), "copies"), "near_duplicates")
         if met.isEmpty():
             break
         judged = stored(_compared(met.select("hub", "member").distinct(), texts, weights), "near_duplicates")
         found = judged.filter(F.col("similarity") >= similarity)
         links = found if links is None else links.union(found)
-        # Documents that are like one of their hubs have their link; hubs have met everyone.
-        settled = (met.join(found.select("hub", "member"), ["hub", "member"]).select("band", "doc_id")
-                   .union(drawn.select("band", F.col("hub").alias("doc_id"))).distinct())
-        waiting = stored(met.select("band", "doc_id").distinct().join(settled, ["band", "doc_id"], "left_anti"),
-                         "near_duplicates")
-        hubs *= 2
+        # A document with a link belongs to its class; a hub has met everyone in its group.
+        linked = found.select(F.explode(F.array("hub", "member")).alias("doc_id")).distinct()
+        left = (met.select("band", "doc_id", "copies").distinct().join(linked, "doc_id", "left_anti")
+                .join(drawn.withColumnRenamed("hub", "doc_id"), ["band", "doc_id"], "left_anti"))
+        waiting = stored(_band_pairs(left), "near_duplicates")
     if links is None:
         links = docs.sparkSession.createDataFrame([], "hub bigint, member bigint, similarity double")
     return links.dropDuplicates(["hub", "member"]), members
