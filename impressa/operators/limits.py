@@ -187,9 +187,11 @@ def default_slice_budgets(prepared: DataFrame, default_share: float = 0.2) -> Da
 
 
 def default_slice_uniqueness(prepared: DataFrame) -> DataFrame:
-    """Banners with more than one fallback row (exact repeats included)."""
-    return (fallback_rows(prepared).groupBy("banner_id").agg(F.count(F.lit(1)).alias("fallback_rows"))
-            .where(F.col("fallback_rows") > 1))
+    """Banners that do not have exactly one fallback row: none, or several (exact repeats included)."""
+    found = fallback_rows(prepared).groupBy("banner_id").agg(F.count(F.lit(1)).alias("_rows"))
+    return (prepared.select("banner_id").distinct().join(found, "banner_id", "left")
+            .select("banner_id", F.coalesce("_rows", F.lit(0)).cast("bigint").alias("fallback_rows"))
+            .where(F.col("fallback_rows") != 1))
 
 
 def soft_goal_shortfall(allocation: DataFrame, goals: DataFrame, keys: Sequence[str], sense: str = ">=",

@@ -6,6 +6,8 @@ DataFrame; all of them share the same preparation at the current hour.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from impressa.operators.prepare import (PREPARED_COLUMNS, SLOT_COLUMNS, V3_COLUM
 from impressa.operators.prepare import preparation_statistics as _preparation_counts
 from impressa.sources.tables import hourly_forecasts, slot_forecasts
 
+log = logging.getLogger(__name__)
 CURRENT_HOUR = 9
 
 
@@ -103,7 +106,11 @@ def default_slice_budgets(spark: SparkSession, data_dir: str, current_hour: int
 
 def default_slice_uniqueness(spark: SparkSession, data_dir: str, current_hour: int = CURRENT_HOUR) -> DataFrame:
     """Banners without exactly one fallback row; logs a warning, never stops the job."""
-    return L.default_slice_uniqueness(prepared(spark, data_dir, current_hour))
+    found = L.default_slice_uniqueness(prepared(spark, data_dir, current_hour))
+    banners = found.count()
+    if banners:
+        log.warning("%d banners do not have exactly one fallback row", banners)
+    return found
 
 
 def preparation_statistics(spark: SparkSession, data_dir: str, current_hour: int = CURRENT_HOUR) -> DataFrame:
@@ -309,7 +316,10 @@ SELECT DISTINCT -1 AS hour, CASE WHEN f.is_programmatic THEN -2 ELSE f.zone_id E
 FROM fb f JOIN (SELECT campaign_id, count(DISTINCT banner_id) AS n FROM fb GROUP BY campaign_id) n USING (campaign_id)"""
 
 DEFAULT_SLICE_UNIQUENESS_SQL = PREPARED_CTE + """
-SELECT banner_id, count(*) AS fallback_rows FROM fb GROUP BY banner_id HAVING count(*) > 1"""
+SELECT banner_id, coalesce(n, 0) AS fallback_rows
+FROM (SELECT DISTINCT banner_id FROM prepared) LEFT JOIN (SELECT banner_id, count(*) AS n FROM fb GROUP BY banner_id)
+  USING (banner_id)
+WHERE coalesce(n, 0) <> 1"""
 
 PREPARATION_STATISTICS_SQL = PREPARED_CTE + """
 SELECT (SELECT count(*) FROM hourly_forecasts) AS input_rows,

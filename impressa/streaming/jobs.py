@@ -32,11 +32,15 @@ PLAN_YEAR = 2026
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, schema, max_files: int | None = None) -> DataFrame:
-    """A stream of the parquet files of one table as they land in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """A stream of the parquet files of one table as they land in ``folder``.
+
+    The table is a file or a folder of part files named ``<table>.parquet``, or
+    several of them numbered ``<table>_<number>.parquet``.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}{{,_[0-9]*}}.parquet")
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None],
@@ -90,7 +94,7 @@ def stream_zone_hour_supply(spark: SparkSession, data_dir: str, output_root: str
     root = output_root or fresh_folder(spark, "stream_zone_hour_supply")
     rows = file_stream(spark, data_dir, "hourly_forecasts", HOURLY_FORECASTS, max_files)
     rows = rows.where((F.col("zone_id") > 0) & F.col("forecast").isNotNull()
-                      & ~late(F.col("received_at"), F.col("hour")) & hourly_problem().isNull())
+                      & ~late(F.col("received_at"), F.col("hour")))
     cells = rows.groupBy("zone_id", "hour", "country", "region").agg(
         F.max(F.struct("received_at", "forecast")).alias("latest"), F.count(F.lit(1)).alias("rows"))
 
