@@ -8,9 +8,9 @@ Documents that share a band of samples are compared exactly.
 
 Within a band every document is compared with a hub document, not with all
 others; the bands draw different hubs, so a class is joined in several places.
-Documents without a link are grouped again by every two of their bands and
-compared with two more hubs.  The work thus grows with the documents and not with
-the square of a group; a link is missed if every hub the two meet is unlike one.
+Documents still without a link are compared with further hubs of their bands, in
+rounds.  The work thus grows with the documents and not with the square of a
+group; a link is missed if every hub that the two documents meet is unlike one.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from impressa.operators.components import connected_components
 
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 3
-#: Hubs of every band in the first round, and of every two bands in the second.
-HUBS = (1, 2)
+#: Hubs of every band that documents without a link meet in each round.
+HUBS = (1, 2, 4)
 #: Document frequencies are counted per hashed shingle, in as many buckets as Spark's own HashingTF has.
 BUCKETS = 1 << 18
 #: One of so many documents holds a shingle that begins to count as common; and the least weight of a shingle.
@@ -194,19 +194,6 @@ def _compared(pairs: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFr
         measured, "hub bigint, member bigint, similarity double")
 
 
-def _band_pairs(waiting: DataFrame) -> DataFrame:
-    """Put documents under every two of their bands.
-
-    Documents that share a quoted passage and nothing else meet in one band by chance,
-    but hardly in two.  Two documents that are 0.8 alike share two bands or more with a
-    probability of 0.997.
-    """
-    bands = waiting.groupBy("doc_id", "copies").agg(F.array_sort(F.collect_set("band")).alias("_bands"))
-    pairs = F.expr("""flatten(transform(_bands, (one, k) ->
-        transform(slice(_bands, k + 2, size(_bands)), other -> xxhash64(one, other))))""")
-    return bands.select("doc_id", "copies", F.explode(pairs).alias("band"))
-
-
 def near_duplicate_links(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
     """Links between near-duplicate texts, and the text that stands for each document.
 
@@ -222,34 +209,29 @@ def near_duplicate_links(docs: DataFrame, similarity: float = SIMILARITY) -> tup
                      "near_duplicates")
     filled = marks.filter("key != 0").join(firsts.select(F.col("first_id").alias("doc_id"), "key", "copies"),
                                              ["doc_id", "key"])
-    waiting = stored(filled.dropDuplicates(["doc_id"]).select("doc_id", "copies", F.explode("bands").alias("band")),
-                     "near_duplicates")
-    links = None
-    for hubs in HUBS:
-        # Texts with the most copies are hubs first, then those with the least hashes in one of four orders.
-        turn = F.struct((-F.col("copies")).alias("copies"), F.xxhash64("doc_id", F.pmod("band", F.lit(4))).alias("turn"))
-        sizes = waiting.groupBy("band").agg(F.count(F.lit(1)).alias("_size"),
-                                            F.min(F.struct(turn.alias("_turn"), "doc_id")).alias("_least"))
-        crowded = sizes.filter("_size > 1")
-        if hubs == 1:
-            drawn = crowded.select("band", F.col("_least.doc_id").alias("hub"))
-        else:
-            order = Window.partitionBy("band").orderBy(turn, "doc_id")
-            drawn = (waiting.join(crowded.select("band"), "band").withColumn("_rank", F.row_number().over(order))
-                     .filter(F.col("_rank") <= hubs).select("band", F.col("doc_id").alias("hub")))
-        met = stored(waiting.join(drawn, "band").filter("hub != doc_id")
-                     .select("band", F.least("hub", "doc_id").alias("hub"), F.greatest("hub", "doc_id").alias("member"),
-                             F.col("doc_id"), "copies"), "near_duplicates")
-        if met.isEmpty():
+    banded = stored(filled.dropDuplicates(["doc_id"]).select("doc_id", "copies", F.explode("bands").alias("band")),
+                    "near_duplicates")
+    # Texts with the most copies are hubs first, then those with the least hashes in one of four orders.
+    order = Window.partitionBy("band").orderBy(F.desc("copies"), F.xxhash64("doc_id", F.pmod("band", F.lit(4))), "doc_id")
+    ranked = stored(banded.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= sum(HUBS))
+                    .select("band", F.col("doc_id").alias("hub"), "rank"), "near_duplicates")
+    hubs = ranked.join(ranked.filter("rank = 2").select("band"), "band", "left_semi")
+    waiting, links, judged, seen = banded.select("doc_id", "band"), None, None, 0
+    for count in HUBS:
+        drawn = hubs.filter(F.col("rank").between(seen + 1, seen + count)).select("band", "hub")
+        seen += count
+        pairs = (waiting.join(drawn, "band").filter("hub != doc_id")
+                 .select(F.least("hub", "doc_id").alias("hub"), F.greatest("hub", "doc_id").alias("member")).distinct())
+        if judged is not None:
+            pairs = pairs.join(judged, ["hub", "member"], "left_anti")
+        pairs = stored(pairs, "near_duplicates")
+        if pairs.isEmpty():
             break
-        judged = stored(_compared(met.select("hub", "member").distinct(), texts, weights), "near_duplicates")
-        found = judged.filter(F.col("similarity") >= similarity)
-        links = found if links is None else links.union(found)
-        # A document with a link belongs to its class; a hub has met everyone in its group.
-        linked = found.select(F.explode(F.array("hub", "member")).alias("doc_id")).distinct()
-        left = (met.select("band", "doc_id", "copies").distinct().join(linked, "doc_id", "left_anti")
-                .join(drawn.withColumnRenamed("hub", "doc_id"), ["band", "doc_id"], "left_anti"))
-        waiting = stored(_band_pairs(left), "near_duplicates")
+        compared = stored(_compared(pairs, texts, weights), "near_duplicates")
+        judged = compared if judged is None else judged.unionByName(compared)
+        links = judged.filter(F.col("similarity") >= similarity)
+        linked = links.select(F.explode(F.array("hub", "member")).alias("doc_id")).distinct()
+        waiting = waiting.join(linked, "doc_id", "left_anti")
     if links is None:
         links = docs.sparkSession.createDataFrame([], "hub bigint, member bigint, similarity double")
     return links.dropDuplicates(["hub", "member"]), members
