@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck
-from impressa.plans import audit, history, inputs, quality
+from impressa.plans import audit, calibration, history, inputs, quality
 from impressa.sources import ingest
 from impressa.streaming import jobs as streaming
 
@@ -43,6 +43,7 @@ CASES = {
     "plan_time_outliers": (audit.plan_time_outliers, audit.PLAN_TIME_OUTLIERS_SQL),
     "zero_fill_zones": (audit.zero_fill_zones, audit.ZERO_FILL_ZONES_SQL),
     "plan_kpi_attainment": (audit.plan_kpi_attainment, audit.PLAN_KPI_ATTAINMENT_SQL),
+    "campaign_score_calibration": (calibration.campaign_score_calibration, calibration.CAMPAIGN_SCORE_CALIBRATION_SQL),
     "conflicting_slice_keys": (quality.conflicting_slice_keys, quality.CONFLICTING_SLICE_KEYS_SQL),
     "duplicate_slice_rows": (quality.duplicate_slice_rows, quality.DUPLICATE_SLICE_ROWS_SQL),
     "input_null_profile": (quality.input_null_profile, quality.INPUT_NULL_PROFILE_SQL),
