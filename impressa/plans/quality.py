@@ -23,6 +23,7 @@ from impressa.sources.tables import HOURLY_FORECASTS, hourly_forecasts, slot_for
 log = logging.getLogger(__name__)
 
 PLAN_DAY_START = 1773619200     # 2026-03-16 00:00 UTC
+LOGGED_ZONES = 100
 RAW_SLICE_KEY = ["zone_id", "hour", "country", "region", "banner_id", "campaign_id"]
 
 
@@ -95,10 +96,14 @@ def silent_zone_filter(spark: SparkSession, data_dir: str, current_hour: int = C
 
 
 def drop_silent_zones(hourly: DataFrame, requests: DataFrame, current_hour: int) -> DataFrame:
-    """Planning input without the rows of silent zones (and logs how many zones go)."""
+    """Planning input without the rows of silent zones.
+
+    Logs how many zones go, and the ids of the largest LOGGED_ZONES of them.
+    """
     dropped = silent_zones(hourly, requests, current_hour)
-    log.info("silent zones dropped: %d", dropped.count())
-    return hourly.join(dropped.select("zone_id"), "zone_id", "left_anti")
+    largest = [r["zone_id"] for r in dropped.orderBy(F.desc("supply"), "zone_id").limit(LOGGED_ZONES).collect()]
+    log.info("silent zones dropped: %d, the largest being %s", dropped.count(), largest)
+    return hourly.join(dropped.select("zone_id"), "zone_id", "left_anti").select(*hourly.columns)
 
 
 def default_hourly_fan_out(spark: SparkSession, data_dir: str, current_hour: int = CURRENT_HOUR) -> DataFrame:

@@ -3,6 +3,9 @@ and the upsert of re-sent forecasts into a current-slices table."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +17,8 @@ from impressa.sources.tables import HOURLY_FORECASTS, SLOT_FORECASTS, table_path
 
 HOURLY_COLUMNS = [f.name for f in HOURLY_FORECASTS.fields]
 SLOT_COLUMNS = [f.name for f in SLOT_FORECASTS.fields]
+#: Files whose layout is checked at the same time.
+FOOTERS_AT_ONCE = 16
 RESEND_KEY = ["zone_id", "banner_id", "campaign_id", "hour", "country", "region"]
 
 
@@ -27,13 +32,24 @@ def check_layout(found: T.StructType, declared: T.StructType, name: str) -> None
 
 
 def read_declared(spark: SparkSession, path: str, declared: T.StructType, name: str) -> DataFrame:
-    """Read all files of ``path`` and check them against the declared layout.
+    """Read all files of ``path`` and check each of them against the declared layout.
 
     An unreadable file fails the read (corrupt files are never skipped);
-    empty files contribute no rows.
+    empty files contribute no rows.  Only the footers are read for the check,
+    several files at a time.
     """
     df = spark.read.option("ignoreCorruptFiles", "false").parquet(path)
     check_layout(df.schema, declared, name)
+
+    def check_file(file: str) -> None:
+        # Columns that the folders name are not in the files.
+        inside = T.StructType([f for f in declared.fields if f"/{f.name}=" not in file])
+        check_layout(spark.read.parquet(file).schema, inside, file)
+
+    files = [unquote(f) for f in df.inputFiles()]
+    if len(files) > 1:
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            list(pool.map(check_file, files))
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
