@@ -6,11 +6,12 @@ counts for little.  Improved consistent weighted sampling draws samples that two
 documents share with the probability of their weighted Jaccard similarity.
 Documents that share a band of samples are compared exactly.
 
-Within a band every document is compared with a hub document, not with all
-others; the bands draw different hubs, so a class is joined in several places.
-Documents still without a link are compared with further hubs of their bands, in
-rounds.  The work thus grows with the documents and not with the square of a
-group; a link is missed if every hub that the two documents meet is unlike one.
+Within a band every document is first compared with one hub document; the bands
+draw different hubs, which joins most of each class.  Then all pairs of a band
+that are not yet in one class are checked: a bound from folded shingle weights,
+never below the similarity, rules out most of them, and the others are compared
+exactly, for each document the most promising one first.  So two documents that share a band and are alike always end in one
+class.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impressa.llm.tables import load, small_side, stored
@@ -28,12 +29,14 @@ from impressa.operators.components import connected_components
 
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 3
-#: Hubs of every band that documents without a link meet in each round.
-HUBS = (1, 2, 4)
 #: Document frequencies are counted per hashed shingle, in as many buckets as Spark's own HashingTF has.
 BUCKETS = 1 << 18
 #: One of so many documents holds a shingle that begins to count as common; and the least weight of a shingle.
 COMMON, LEAST_WEIGHT = 20, 0.6
+#: Documents of one band that are paired in one place; and rows of such places handled at once.
+TILE, TILE_ROWS = 512, 1 << 12
+#: Sums that a document's shingle weights are folded into, to bound similarities from above.
+FOLDS = 512
 #: Shingles sampled at once, so that the working arrays stay in the processor's cache.
 BLOCK = 1 << 13
 #: Bytes of text that are turned into shingles at once.
@@ -194,6 +197,95 @@ def _compared(pairs: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFr
         measured, "hub bigint, member bigint, similarity double")
 
 
+def _folded(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``(doc_id, total, folds)``: the sum of a text's shingle weights, in all and in FOLDS parts, rounded up."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _parts(batch):
+                text, shingle, count, _ = _weighted_shingles(part.column("text"))
+                weight = weights[(shingle % np.uint64(BUCKETS)).astype(np.int64)] * count
+                fold = text * FOLDS + (mixed(shingle, 13) % np.uint64(FOLDS)).astype(np.int64)
+                sums = np.bincount(fold, weight, part.num_rows * FOLDS).reshape(-1, FOLDS)
+                with np.errstate(over="ignore"):  # an infinite sum is still a bound
+                    folds = (sums * (1 + 2 ** -10)).astype(np.float16)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(sums.sum(axis=1)), pa.array([f.tobytes() for f in folds], pa.binary())],
+                    ["doc_id", "total", "folds"])
+
+    return docs.select("doc_id", "text").mapInArrow(summed, "doc_id bigint, total double, folds binary")
+
+
+def _possible_pairs(tile: np.ndarray, side: np.ndarray, group: np.ndarray, total: np.ndarray, folds: np.ndarray,
+                    similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of all pairs within a tile, of two classes, whose similarity may reach ``similarity``; and its bound.
+
+    Rows are ordered by tile.  A tile with two sides pairs only rows of different sides.
+    """
+    begins = np.flatnonzero(np.concatenate([[True], tile[1:] != tile[:-1]]))
+    two_sided = np.repeat(np.minimum.reduceat(side, begins) != np.maximum.reduceat(side, begins),
+                          np.diff(np.append(begins, len(tile))))
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for apart in range(1, len(tile)):
+        one = np.flatnonzero(tile[apart:] == tile[:-apart])
+        if not len(one):
+            break
+        other = one + apart
+        least, most = np.minimum(total[one], total[other]), np.maximum(total[one], total[other])
+        fit = ((group[one] != group[other]) & (least >= similarity * most * (1 - 1e-6))
+               & (~two_sided[one] | (side[one] != side[other])))
+        one, other = one[fit], other[fit]
+        shared = np.minimum(folds[one], folds[other]).sum(axis=1)
+        fit = shared * (1 + similarity) >= similarity * (total[one] + total[other]) * (1 - 1e-6)
+        bound = shared[fit] / np.maximum(total[one[fit]] + total[other[fit]] - shared[fit], 1e-9)
+        found.append((one[fit], other[fit], bound))
+    one, other, bound = (np.concatenate(column) for column in zip(*found))
+    return one, other, bound
+
+
+def _unsettled_pairs(banded: DataFrame, links: DataFrame, texts: DataFrame, weights: np.ndarray,
+                     similarity: float, nearest: bool) -> DataFrame:
+    """``(hub, member)``: all pairs that share a band, are in different classes so far and may be alike.
+
+    With ``nearest``, only the most promising pair of every document in each place.
+    """
+    classes = stored(connected_components(banded.sparkSession, links, "hub", "member"), "near_duplicates")
+    grouped = stored(banded.select("doc_id", "band")
+                     .join(small_side(classes.withColumnRenamed("node", "doc_id")), "doc_id", "left")
+                     .select("doc_id", "band", F.coalesce("component", "doc_id").alias("group")), "near_duplicates")
+    # The only pair of a band of two has been compared.
+    split = (grouped.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("group").alias("_a"),
+                                         F.max("group").alias("_b")).filter("size > 2 AND _a != _b")
+             .select("band", F.ceil(F.col("size") / TILE).cast("int").alias("sides")))
+    rows = stored(grouped.join(split, "band"), "near_duplicates")
+    needed = stored(rows.select("doc_id").distinct(), "near_duplicates")
+    folded = stored(_folded(texts.join(small_side(needed), "doc_id").dropDuplicates(["doc_id"]), weights),
+                    "near_duplicates")
+    side = F.pmod(F.xxhash64("doc_id"), F.col("sides")).cast("int")
+    tiled = (rows.withColumn("side", side)
+             .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
+             .withColumn("tile", F.xxhash64("band", F.least("side", "facing"), F.greatest("side", "facing"))))
+    places = max(1, tiled.count() // TILE_ROWS)
+
+    def paired(table: pa.Table) -> pa.Table:
+        table = table.sort_by("tile")
+        tile, side, group, total, doc = (table.column(c).to_numpy() for c in ("tile", "side", "group", "total", "doc_id"))
+        folds = np.frombuffer(b"".join(table.column("folds").to_pylist()), dtype=np.float16).reshape(-1, FOLDS)
+        one, other, bound = _possible_pairs(tile, side, group, total, folds.astype(np.float32), similarity)
+        if nearest:
+            order = np.argsort(-bound, kind="stable")
+            ends = doc[np.concatenate([one[order], other[order]])]
+            best = np.lexsort((np.tile(np.arange(len(order)), 2), ends))
+            best = best[np.unique(ends[best], return_index=True)[1]] % max(len(order), 1)
+            chosen = order[np.unique(best)]
+            one, other = one[chosen], other[chosen]
+        return pa.table({"hub": np.minimum(doc[one], doc[other]), "member": np.maximum(doc[one], doc[other])})
+
+    return (tiled.select("doc_id", "group", "side", "tile").join(folded, "doc_id")
+            .groupBy(F.pmod("tile", F.lit(places)).alias("place")).applyInArrow(paired, "hub bigint, member bigint")
+            .distinct())
+
+
 def near_duplicate_links(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
     """Links between near-duplicate texts, and the text that stands for each document.
 
@@ -211,30 +303,20 @@ def near_duplicate_links(docs: DataFrame, similarity: float = SIMILARITY) -> tup
                                              ["doc_id", "key"])
     banded = stored(filled.dropDuplicates(["doc_id"]).select("doc_id", "copies", F.explode("bands").alias("band")),
                     "near_duplicates")
-    # Texts with the most copies are hubs first, then those with the least hashes in one of four orders.
-    order = Window.partitionBy("band").orderBy(F.desc("copies"), F.xxhash64("doc_id", F.pmod("band", F.lit(4))), "doc_id")
-    ranked = stored(banded.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= sum(HUBS))
-                    .select("band", F.col("doc_id").alias("hub"), "rank"), "near_duplicates")
-    hubs = ranked.join(ranked.filter("rank = 2").select("band"), "band", "left_semi")
-    waiting, links, judged, seen = banded.select("doc_id", "band"), None, None, 0
-    for count in HUBS:
-        drawn = hubs.filter(F.col("rank").between(seen + 1, seen + count)).select("band", "hub")
-        seen += count
-        pairs = (waiting.join(drawn, "band").filter("hub != doc_id")
-                 .select(F.least("hub", "doc_id").alias("hub"), F.greatest("hub", "doc_id").alias("member")).distinct())
-        if judged is not None:
-            pairs = pairs.join(judged, ["hub", "member"], "left_anti")
-        pairs = stored(pairs, "near_duplicates")
-        if pairs.isEmpty():
-            break
-        compared = stored(_compared(pairs, texts, weights), "near_duplicates")
-        judged = compared if judged is None else judged.unionByName(compared)
+    # The hub is the text with the most copies, then the one with the least hash in one of four orders.
+    first = F.min(F.struct(-F.col("copies"), F.xxhash64("doc_id", F.pmod("band", F.lit(4))), "doc_id"))
+    hubs = (banded.groupBy("band").agg(first.alias("first"), F.count(F.lit(1)).alias("size")).filter("size > 1")
+            .select("band", F.col("first.doc_id").alias("hub")))
+    pairs = (banded.join(hubs, "band").filter("hub != doc_id")
+             .select(F.least("hub", "doc_id").alias("hub"), F.greatest("hub", "doc_id").alias("member")).distinct())
+    judged = stored(_compared(stored(pairs, "near_duplicates"), texts, weights), "near_duplicates")
+    links = judged.filter(F.col("similarity") >= similarity)
+    for nearest in (True, False):
+        rest = _unsettled_pairs(banded, links, texts, weights, similarity, nearest)
+        rest = stored(rest.join(judged, ["hub", "member"], "left_anti"), "near_duplicates")
+        judged = judged.unionByName(stored(_compared(rest, texts, weights), "near_duplicates"))
         links = judged.filter(F.col("similarity") >= similarity)
-        linked = links.select(F.explode(F.array("hub", "member")).alias("doc_id")).distinct()
-        waiting = waiting.join(linked, "doc_id", "left_anti")
-    if links is None:
-        links = docs.sparkSession.createDataFrame([], "hub bigint, member bigint, similarity double")
-    return links.dropDuplicates(["hub", "member"]), members
+    return links, members
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

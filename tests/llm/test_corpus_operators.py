@@ -65,6 +65,38 @@ def test_copies_and_near_copies_share_a_class(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_chains_of_near_copies_are_one_class(spark):
+    rnd = random.Random(5)
+    rows, shingles = [], []
+    for chain in range(8):
+        words = sentence(rnd, 200).split()
+        for step in range(25):
+            rows.append((len(rows), " ".join(words)))
+            shingles.append({tuple(words[k:k + 5]) for k in range(196)})
+            at = rnd.randrange(0, 190)
+            words[at:at + 10] = sentence(rnd, 10).split()
+    expected = list(range(len(rows)))
+    for b in range(len(rows)):
+        for a in range(b):
+            if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]):
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if e == high else e for e in expected]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(expected))
+
+
+def test_every_pair_of_a_band_that_may_be_alike_is_kept():
+    rnd = np.random.default_rng(3)
+    folds = rnd.integers(0, 3, (60, 4)).astype(np.float32)
+    total, group = folds.sum(axis=1), rnd.integers(0, 20, 60)
+    tile, side = np.repeat([1, 2, 3], 20), np.repeat([0, 0, 0, 1, 2, 2], 10)
+    one, other, _ = near_duplicates._possible_pairs(tile, side, group, total, folds, 0.8)
+    expected = {(a, b) for b in range(60) for a in range(b) if tile[a] == tile[b] and group[a] != group[b]
+                and (tile[a] != 2 or side[a] != side[b])
+                and np.minimum(folds[a], folds[b]).sum() >= 0.8 * np.maximum(folds[a], folds[b]).sum() - 1e-6}
+    assert set(zip(one.tolist(), other.tolist())) == expected
+
+
 def test_samples_agree_as_often_as_texts_are_alike():
     words = [f"w{k}" for k in range(400)]
     other = [f"x{k}" if k % 40 == 0 else w for k, w in enumerate(words)]
