@@ -39,16 +39,33 @@ BESIDE = set("ad ads advert advertisement advertising adverts alert banner bread
 ABOVE = {"header", "masthead", "topbar"}
 SMOOTHING = 1.0
 HELD = 0.8
+#: Words that begin a name which tells of something elsewhere on the page, as in no-sidebar or has-comments.
+TELLING = {"no", "has", "with", "without"}
 _NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _names(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """Words of an element's class, id and role, but for names that tell of another element."""
+    parts = [[w.lower() for w in _NAMES.findall(name)] for k, v in attrs if k in ("class", "id", "role") and v
+             for name in v.split()]
+    return {w for words in parts if words and words[0] not in TELLING for w in words}
+
+
 class _Blocks(HTMLParser):
-    """Collects ``blocks``: text, tags before it, holders around it, and whether it lies beside the article."""
+    """Collects ``blocks``: text, tags before it, holders around it, whether it lies beside the article, and the
+    elements around it whose names say so.
+
+    ``around`` has those of these elements that hold an article or main element, and ``whole`` all article and main
+    elements.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # element, number of its holder, beside the article
-        self.blocks: list[tuple[str, int, tuple[int, ...], bool]] = []
+        # Element, number of its holder, beside the article, number if its name says so.
+        self.open: list[tuple[str, int, bool, int]] = []
+        self.blocks: list[tuple[str, int, tuple[int, ...], bool, tuple[int, ...]]] = []
+        self.around: set[int] = set()
+        self.whole: dict[int, str] = {}
         self.text: list[str] = []
         self.tags = self.count = 0
         self.holders: tuple[int, ...] = ()
@@ -57,8 +74,8 @@ class _Blocks(HTMLParser):
     def finish_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            beside = any(b for _, _, b in self.open)
-            self.blocks.append((text, self.tags, self.holders, beside))
+            beside = any(b for _, _, b, _ in self.open)
+            self.blocks.append((text, self.tags, self.holders, beside, tuple(n for *_, n in self.open if n)))
             self.tags = 0
         self.text = []
 
@@ -70,18 +87,23 @@ class _Blocks(HTMLParser):
             self.finish_block()
         if tag in VOID:
             return
-        names = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in _NAMES.findall(v)}
-        beside = (tag in SILENT or bool(names & BESIDE) or any(k == "hidden" for k, _ in attrs)
+        names = _names(attrs)
+        beside = (tag in SILENT or any(k == "hidden" for k, _ in attrs)
                   or not self.articles and (tag == "header" or bool(names & ABOVE)))
+        named = bool(names & BESIDE)
+        if tag in ("article", "main") and not named:
+            self.around.update(n for *_, n in self.open if n)
         if tag in ("body", "html", "article", "main"):
-            beside = False
-        if tag in HOLDERS or beside or tag not in INLINE and tag != "p":
-            if beside:
+            beside = named = False
+        if tag in HOLDERS or beside or named or tag not in INLINE and tag != "p":
+            if beside or named:
                 self.finish_block()
             self.count += 1
-            self.open.append((tag, self.count if tag in HOLDERS else 0, beside))
+            if tag in ("article", "main"):
+                self.whole[self.count] = tag
+            self.open.append((tag, self.count if tag in HOLDERS else 0, beside, self.count if named else 0))
             self.articles += tag == "article"
-            self.holders = tuple(h for _, h, _ in self.open if h)
+            self.holders = tuple(h for _, h, _, _ in self.open if h)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -90,9 +112,9 @@ class _Blocks(HTMLParser):
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
                 self.finish_block()
-                self.articles -= sum(name == "article" for name, _, _ in self.open[k:])
+                self.articles -= sum(name == "article" for name, *_ in self.open[k:])
                 del self.open[k:]
-                self.holders = tuple(h for _, h, _ in self.open if h)
+                self.holders = tuple(h for _, h, _, _ in self.open if h)
                 break
             if self.open[k][0] in ("article", "main", "body") and tag not in ("body", "html"):
                 break  # a stray end tag closes nothing outside
@@ -101,15 +123,35 @@ class _Blocks(HTMLParser):
         self.text.append(data)
 
 
+def _beside(parser: _Blocks) -> list[bool]:
+    """Whether each block lies beside the article.
+
+    A name does not count if its element holds an article or main element and
+    at least as much text as lies outside all such names, or, on a page without
+    those elements, nearly all text.
+    """
+    kept, total, held = 0, 0, dict.fromkeys(parser.around, 0)
+    for text, _, _, beside, named in parser.blocks:
+        if not beside:
+            total += len(text)
+            kept += 0 if named else len(text)
+            for n in named:
+                held[n] = held.get(n, 0) + len(text)
+    void = {n for n, size in held.items()
+            if (size >= kept if n in parser.around else not parser.whole and size >= HELD * total)}
+    return [beside or not void.issuperset(named) for *_, beside, named in parser.blocks]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one per line; empty if the page has no text of its own."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.finish_block()
-    blocks = parser.blocks
-    if not blocks:
+    if not parser.blocks:
         return ""
+    blocks = [(text, tags, holders, beside)
+              for (text, tags, holders, _, _), beside in zip(parser.blocks, _beside(parser))]
     ratio = np.array([0.0 if beside else len(text) / (1 + tags) for text, tags, _, beside in blocks])
     reach = np.arange(-3, 4)
     bell = np.exp(-reach ** 2 / (2 * SMOOTHING ** 2))

@@ -195,6 +195,15 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>menu</nav>") == ""
 
 
+def test_main_text_is_kept_inside_elements_with_misleading_names():
+    long, short = "A long sentence of the story goes on. " * 20, "A short part ends the story here. " * 4
+    for name in ("content no-sidebar", "has-comments", "search-results"):
+        comments = f"<div id=comments><p>{short}</p></div>"
+        for tag in ("article", "div"):
+            page = f"<body><div class='{name}'><{tag}><h1>Title</h1><p>{long}</p></{tag}>{comments}</div></body>"
+            assert main_text.main_text(page) == f"Title\n{long.strip()}"
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rnd = random.Random(8)
     letters = {"en": "theandiswr", "de": "schungeitd", "fr": "leauxoique", "es": "ciondelosa"}
