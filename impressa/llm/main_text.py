@@ -3,9 +3,9 @@
 The parser's events are read once.  They give the page's blocks of text, the
 tags before each block, and the elements around it.  Blocks with much text per
 tag, after smoothing over their neighbours, mark where the article is.  The
-smallest element that holds nearly all of that text is the article, and all its
-blocks are returned, short ones included, but for menus, adverts, comments and
-the like inside it.
+article or main element around nearly all of that text is the article, or else
+the smallest element that holds all of it.  All its blocks are returned, short
+ones included, but for menus, adverts, comments and the like inside it.
 """
 
 from __future__ import annotations
@@ -162,8 +162,13 @@ def main_text(html: str | None) -> str:
         for holder in holders if chosen else ():
             held[holder] = held.get(holder, 0) + len(text)
     total = sum(len(b[0]) for b, chosen in zip(blocks, dense) if chosen)
+    # Holders are numbered from the outside in.
     enough = [h for h, n in held.items() if n >= HELD * total]
-    article = max(enough, default=None)  # holders are numbered from the outside in
+    article = min((h for h in enough if parser.whole.get(h) == "article"), default=None)
+    if article is None:
+        article = min((h for h in enough if h in parser.whole), default=None)
+    if article is None:
+        article = max((h for h in enough if held[h] == total), default=None)
     return "\n".join(text for text, _, holders, beside in blocks
                      if not beside and (article is None or article in holders))
 

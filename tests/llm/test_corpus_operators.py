@@ -195,6 +195,15 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>menu</nav>") == ""
 
 
+def test_main_text_keeps_all_parts_of_an_article():
+    long, short = "A long sentence of the story goes on. " * 20, "A short part ends the story here. " * 4
+    expected = f"Title\n{long.strip()}\n{short.strip()}"
+    parts = f"<h1>Title</h1><section><p>{long}</p></section><section><p>{short}</p></section>"
+    assert main_text.main_text(f"<body><div>Site</div><article>{parts}</article></body>") == expected
+    lead = f"<body><div class=story><p>{short}</p><div class=body><p>{long}</p></div></div></body>"
+    assert main_text.main_text(lead) == f"{short.strip()}\n{long.strip()}"
+
+
 def test_main_text_is_kept_inside_elements_with_misleading_names():
     long, short = "A long sentence of the story goes on. " * 20, "A short part ends the story here. " * 4
     for name in ("content no-sidebar", "has-comments", "search-results"):
