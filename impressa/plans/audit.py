@@ -302,16 +302,20 @@ FROM per p LEFT JOIN goals g USING (campaign_id)"""
 
 
 def published_plan_regret(spark: SparkSession, data_dir: str, current_hour: int = CURRENT_HOUR,
-                          run_epoch: int = AUDIT_RUN, state_path: str | None = None) -> DataFrame:
+                          run_epoch: int = AUDIT_RUN, state_path: str | None = None,
+                          max_rounds: int = 1000) -> DataFrame:
     """Per campaign, what the published run buys in real zones against the maximal allocation.
 
     ``regret`` is the maximal allocation's impressions minus the plan's, so a
     positive value is supply the run left unsold for that campaign; the
-    column total equals the maximum minus the plan's total.
+    column total equals the maximum minus the plan's total.  Fails if the
+    allocation is not proven maximal within ``max_rounds``.
     """
     from impressa.plans.allocation import allocate_candidates
+    from impressa.plans.buying import require_optimal
     prep = prepared(spark, data_dir, current_hour)
-    res = allocate_candidates(spark, prep, state_path or fresh_folder(spark, "published_plan_regret"))
+    res = allocate_candidates(spark, prep, state_path or fresh_folder(spark, "published_plan_regret"), max_rounds)
+    require_optimal(res)
     best = res.edges.groupBy("campaign_id").agg(F.sum("flow").cast("bigint").alias("maximal"))
     plan = (_bought_plan(spark, data_dir, run_epoch).where((F.col("zone_id") > 0) & (F.col("hour") >= current_hour))
             .groupBy("campaign_id").agg(F.sum("buy_at_most").cast("bigint").alias("published")))

@@ -6,6 +6,7 @@ import os
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -13,7 +14,8 @@ from maxflow_oracle import brute_force, dinic
 from impressa.operators import limits as L
 from impressa.operators.allocate import max_flow
 from impressa.operators.prepare import prepare_hourly
-from impressa.plans.allocation import allocate_candidates
+from impressa.plans.allocation import allocate_candidates, goal_aware_allocation
+from impressa.plans.audit import published_plan_regret
 from impressa.sources.tables import hourly_forecasts
 
 
@@ -147,6 +149,12 @@ def test_a_stopped_run_resumes_from_its_last_round(spark):
     assert second.allocated == fresh.allocated
 
 
+@pytest.mark.parametrize("query", [published_plan_regret, goal_aware_allocation])
+def test_no_unproven_allocation_is_reported_as_maximal(spark, query):
+    with pytest.raises(RuntimeError, match="round limit"):
+        query(spark, data_dir("sf0.001"), max_rounds=1)
+
+
 def test_replan_optimum_never_rises_and_matches_the_hour_nine_optimum(spark):
     from impressa.plans.allocation import allocation_optimality_certificate, replan_optimum_by_hour
     d = data_dir("sf0.001")
