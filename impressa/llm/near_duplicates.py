@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impressa.llm.tables import load, small_side, stored
-from impressa.llm.words import mixed, shingles, text_bytes, words
+from impressa.llm.words import mixed, shingles, text_bytes, text_parts, words
 from impressa.operators.components import connected_components
 
 SIMILARITY = 0.8
@@ -39,8 +39,7 @@ TILE, TILE_ROWS = 512, 1 << 12
 FOLDS = 512
 #: Shingles sampled at once, so that the working arrays stay in the processor's cache.
 BLOCK = 1 << 13
-#: Bytes of text that are turned into shingles at once.
-TEXT_BLOCK = 1 << 22
+
 
 def _gamma_quantiles(count: int) -> np.ndarray:
     """Evenly spaced quantiles of the Gamma(2, 1) distribution, by bisection of 1 - (1 + x) exp(-x)."""
@@ -75,16 +74,6 @@ def _weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndar
     return ((tagged >> np.uint64(46)).astype(np.int64), tagged & np.uint64((1 << 46) - 1), counts, key)
 
 
-def _parts(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Split a batch so that each part holds a bounded number of bytes, or one text."""
-    offsets = text_bytes(batch.column(column))[1]
-    at = 0
-    while at < batch.num_rows:
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + TEXT_BLOCK, side="right")) - 1)
-        yield batch.slice(at, to - at)
-        at = to
-
-
 def shingle_weights(docs: DataFrame) -> np.ndarray:
     """Weight of every shingle bucket: its inverse document frequency on a logarithmic scale.
 
@@ -98,7 +87,7 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, rows = np.zeros(BUCKETS, dtype=np.int64), 0
         for batch in batches:
-            for part in _parts(batch):
+            for part in text_parts(batch):
                 text, shingle, _, _ = _weighted_shingles(part.column("text"))
                 totals += np.bincount((shingle % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
                 rows += part.num_rows
@@ -148,7 +137,7 @@ def sketches(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _parts(batch):
+            for part in text_parts(batch):
                 text, shingle, count, key = _weighted_shingles(part.column("text"))
                 weight = weights[(shingle % np.uint64(BUCKETS)).astype(np.int64)] * count
                 samples = _samples(text, shingle, weight, part.num_rows).reshape(-1, BANDS, ROWS)
@@ -183,8 +172,8 @@ def _compared(pairs: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFr
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for half in _parts(batch, "one"):
-                for part in _parts(half, "other"):
+            for half in text_parts(batch, "one"):
+                for part in text_parts(half, "other"):
                     found = _similarities(part.column("one"), part.column("other"), weights)
                     yield pa.RecordBatch.from_arrays([part.column("hub"), part.column("member"), pa.array(found)],
                                                      ["hub", "member", "similarity"])
@@ -202,7 +191,7 @@ def _folded(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _parts(batch):
+            for part in text_parts(batch):
                 text, shingle, count, _ = _weighted_shingles(part.column("text"))
                 weight = weights[(shingle % np.uint64(BUCKETS)).astype(np.int64)] * count
                 fold = text * FOLDS + (mixed(shingle, 13) % np.uint64(FOLDS)).astype(np.int64)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text hashed at once; keeps the working arrays in the processor's cache.
 BLOCK = 1 << 19
+#: Bytes of text that one step works on, unless a single text is longer.
+TEXT_BLOCK = 1 << 22
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _WORD = np.zeros(256, dtype=bool)
@@ -25,6 +28,16 @@ def text_bytes(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> tuple
     return data, offsets - offsets[0]
 
 
+def text_parts(batch: pa.RecordBatch, column: str = "text", size: int = TEXT_BLOCK) -> Iterator[pa.RecordBatch]:
+    """Split a batch so that each part holds at most ``size`` bytes of text, or one text."""
+    offsets = text_bytes(batch.column(column))[1]
+    at = 0
+    while at < batch.num_rows:
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scramble 64-bit values; each seed gives another hash function."""
     x = x + np.uint64((seed * 0xD1B54A32D192ED03 + 0x2545F4914F6CDD1D) & 0xFFFFFFFFFFFFFFFF)
