@@ -16,6 +16,8 @@ from impressa.llm.tables import load, small_side, stored
 #: Word offsets that each seed compares, within windows of SPAN words.
 MASKS = ((0, 1, 3, 5, 7, 8), (0, 2, 3, 4, 7, 8), (0, 1, 2, 5, 6, 8))
 SPAN = 9
+#: Items with fewer words than a window, but at least so many, are looked for with all their words in a row.
+SHORTEST = 5
 #: The compared stretch in words, and the share of them that must be equal.
 STRETCH = 20
 SIMILARITY = 0.8
@@ -28,14 +30,24 @@ def words(text: str) -> Column:
     return F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+")
 
 
-def _seeds(texts: DataFrame, *keys: str) -> DataFrame:
-    """One row per spaced seed of ``_words``: the keys, the window's first word and the seed's hash."""
-    last = F.size("_words") - SPAN
+def _seeds(texts: DataFrame, short: list[int], *keys: str) -> DataFrame:
+    """One row per seed of ``_words``: the keys, the first word it looks at and its hash.
+
+    Besides the spaced seeds there is one for every run of words as long as one of ``short``.
+    """
     hashed = texts.select(*keys, F.transform("_words", lambda w: F.xxhash64(w)).alias("_words"))
-    placed = hashed.select(*keys, "_words", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("_at"))
-    seeds = F.array(*[F.xxhash64(F.lit(n), *[F.col("_words")[F.col("_at") + k] for k in mask])
-                      for n, mask in enumerate(MASKS)])
-    return placed.select(*keys, "_at", F.explode(seeds).alias("_seed")).filter("_at IS NOT NULL")
+
+    def placed(span: int, masks: list[tuple[int, ...]]) -> DataFrame:
+        last = F.size("_words") - span
+        starts = hashed.select(*keys, "_words", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("_at"))
+        seeds = F.array(*[F.xxhash64(F.lit(n), *[F.col("_words")[F.col("_at") + k] for k in mask])
+                          for n, mask in enumerate(masks, span - SPAN)])
+        return starts.select(*keys, "_at", F.explode(seeds).alias("_seed")).filter("_at IS NOT NULL")
+
+    seeds = placed(SPAN, list(MASKS))
+    for words_in_row in short:
+        seeds = seeds.unionByName(placed(words_in_row, [tuple(range(words_in_row))]))
+    return seeds
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -44,15 +56,20 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id, item_id, start_word, similarity``: where the item would
     begin in the document, and the largest share of equal words in a stretch of
     20 words (the whole item if it is shorter).  Pairs of 0.8 or more are
-    returned, once each.  Case and punctuation do not count.  Null texts and
-    items under 9 words match nothing; rows with a null id are left out.
+    returned, once each.  Items of five to eight words are found where all their
+    words follow each other.  Case and punctuation do not count.  Null texts and
+    items under five words, which any text may hold, match nothing; rows with a
+    null id are left out.
     """
     items = stored(benchmark.filter("item_id IS NOT NULL")
-                   .select("item_id", F.filter(words("text"), lambda w: w != "").alias("_words")).filter(F.size("_words") >= SPAN), "overlaps")
-    item_seeds = _seeds(items.withColumn("_length", F.size("_words")), "item_id", "_length")
+                   .select("item_id", F.filter(words("text"), lambda w: w != "").alias("_words"))
+                   .filter(F.size("_words") >= SHORTEST), "overlaps")
+    lengths = items.select(F.size("_words").alias("n")).filter(F.col("n") < SPAN).distinct().collect()
+    short = sorted(row["n"] for row in lengths)
+    item_seeds = _seeds(items.withColumn("_length", F.size("_words")), short, "item_id", "_length")
     seeds = stored(item_seeds.withColumnRenamed("_at", "_item_at").distinct(), "overlaps")
     texts = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
-    hits = (_seeds(texts.select("doc_id", words("text").alias("_words")), "doc_id")
+    hits = (_seeds(texts.select("doc_id", words("text").alias("_words")), short, "doc_id")
             .join(small_side(seeds), "_seed")
             .select("doc_id", "item_id", "_length", (F.col("_at") - F.col("_item_at")).alias("_start")).distinct())
     by_doc = stored(hits.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "_length", "_start"))
@@ -60,7 +77,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = F.expr(f"""transform(_hits, h -> struct(h.item_id, h._start, slice(_words,
         greatest(h._start - {SLIP}, 0) + 1,
         greatest(h._length + 2 * {SLIP} + least(h._start - {SLIP}, 0), 0)) AS _window))""")
-    lined_up = (texts.join(small_side(by_doc), "doc_id").select("doc_id", words("text").alias("_words"), "_hits")
+    lined_up = (texts.join(by_doc, "doc_id").select("doc_id", words("text").alias("_words"), "_hits")
                 .select("doc_id", F.explode(windows).alias("_hit")).select("doc_id", "_hit.*"))
     compared = (lined_up.join(small_side(items), "item_id")
                 .select("doc_id", "item_id", "_start", _similarity().alias("similarity")))

@@ -19,14 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impressa.llm.tables import load, stored
-from impressa.llm.words import text_bytes
+from impressa.llm.words import text_bytes, text_parts
 
 #: Buckets for the frequencies of three-byte sequences.
 BUCKETS = 4096
 #: About so many texts of each language are learned from, chosen by hash.
 TEXTS_PER_LANGUAGE = 800
-#: Texts whose frequencies are held at once.
-TEXTS_AT_ONCE = 256
+#: Texts, and bytes of text, whose frequencies are counted at once.
+TEXTS_AT_ONCE, BYTES_AT_ONCE = 256, 1 << 20
 UNDETERMINED = "und"
 #: Language codes by family; a code that is not listed is a family of its own.
 FAMILIES = {
@@ -80,8 +80,7 @@ def learn(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
+            for part in text_parts(batch, size=BYTES_AT_ONCE, rows=TEXTS_AT_ONCE):
                 rows = pa.array(list(letter_frequencies(part.column("text"))), pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays([part.column("lang"), rows], ["lang", "frequencies"])
 
@@ -114,10 +113,12 @@ def _contest(names: list[str], margins: dict, rows: int) -> np.ndarray:
 
 
 def predict(texts: pa.Array, model: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Language and confidence of every text."""
+    """Language and confidence of every text; undetermined if no language was learned."""
+    if not model["languages"]:
+        return np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
     names, scores = [], []
-    for at in range(0, len(texts), TEXTS_AT_ONCE):
-        rows = letter_frequencies(texts.slice(at, TEXTS_AT_ONCE)).astype(np.float32)
+    for part in text_parts(pa.RecordBatch.from_arrays([texts], ["text"]), size=BYTES_AT_ONCE, rows=TEXTS_AT_ONCE):
+        rows = letter_frequencies(part.column("text")).astype(np.float32)
         margins = {pair: rows @ weights + intercept for pair, (weights, intercept) in model["machines"].items()}
         of_family = _contest(model["families"], margins, len(rows))
         best = of_family.argmax(axis=1)

@@ -37,6 +37,14 @@ BESIDE = set("ad ads advert advertisement advertising adverts alert banner bread
              "subscription toolbar widget".split())
 #: The same, but part of the article when inside it.
 ABOVE = {"header", "masthead", "topbar"}
+#: Names of reader comments that a part of an article may also have.
+OPINIONS = {"discussion", "discussions", "reactions", "respond", "responses"}
+#: Words that only say what kind of element it is.
+STRUCTURE = set("area article articles bar block bottom box button buttons container content form group inner item "
+                "items latest left link links list main more outer page post posts reader right section slot stories "
+                "thread top unit user users wrap wrapper".split())
+#: Elements that often carry a name made from their own heading or text.
+TEXTUAL = set("blockquote dd dl dt figure h1 h2 h3 h4 h5 h6 li p pre section table tr".split())
 SMOOTHING = 1.0
 HELD = 0.8
 #: Words that begin a name which tells of something elsewhere on the page, as in no-sidebar or has-comments.
@@ -44,11 +52,23 @@ TELLING = {"no", "has", "with", "without"}
 _NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _names(attrs: list[tuple[str, str | None]]) -> set[str]:
-    """Words of an element's class, id and role, but for names that tell of another element."""
+def _names(attrs: list[tuple[str, str | None]]) -> list[set[str]]:
+    """Words of each of an element's class, id and role names, but for names that tell of another element."""
     parts = [[w.lower() for w in _NAMES.findall(name)] for k, v in attrs if k in ("class", "id", "role") and v
              for name in v.split()]
-    return {w for words in parts if words and words[0] not in TELLING for w in words}
+    return [set(words) for words in parts if words and words[0] not in TELLING]
+
+
+def _named_beside(tag: str, names: list[set[str]], inside: bool) -> bool:
+    """Whether a name marks the element as something beside the article.
+
+    Inside an article, and on elements of running text, a name may come from a
+    heading, such as related-work.  It then counts only if nothing in it speaks of
+    a subject.
+    """
+    if inside or tag in TEXTUAL:
+        return any(words & BESIDE and words <= BESIDE | STRUCTURE for words in names)
+    return any(words & (BESIDE | OPINIONS) for words in names)
 
 
 class _Blocks(HTMLParser):
@@ -89,8 +109,8 @@ class _Blocks(HTMLParser):
             return
         names = _names(attrs)
         beside = (tag in SILENT or any(k == "hidden" for k, _ in attrs)
-                  or not self.articles and (tag == "header" or bool(names & ABOVE)))
-        named = bool(names & BESIDE)
+                  or not self.articles and (tag == "header" or any(words & ABOVE for words in names)))
+        named = _named_beside(tag, names, self.articles > 0)
         if tag in ("article", "main") and not named:
             self.around.update(n for *_, n in self.open if n)
         if tag in ("body", "html", "article", "main"):

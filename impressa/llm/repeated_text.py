@@ -144,7 +144,7 @@ def _compared(texts: DataFrame, differing: DataFrame) -> DataFrame:
             ends = np.append(np.flatnonzero(new)[1:] - 1, len(row) - 1) if len(row) else np.empty(0, int)
             yield _batch(doc_id=batch.column("doc_id").to_numpy()[row[new]], first=at[new], last=at[ends])
 
-    pieces = (texts.join(small_side(by_doc), "doc_id").select("doc_id", "text", "spans")
+    pieces = (texts.join(by_doc, "doc_id").select("doc_id", "text", "spans")
               .mapInArrow(cut, "gram bigint, parts int, doc_id bigint, first bigint, content binary"))
     dealt = pieces.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return (dealt.repartition("gram", "part").sortWithinPartitions("gram", "part", "doc_id", "first")
@@ -201,7 +201,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                          n_removed=pa.array(n_removed, pa.int64()), n_spans=pa.array(n_spans, pa.int64()),
                          kept=pa.array(rest, pa.binary()))
 
-    every = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(small_side(runs), "doc_id", "left")
+    every = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(runs, "doc_id", "left")
     return every.mapInArrow(kept, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 

@@ -28,12 +28,14 @@ def text_bytes(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> tuple
     return data, offsets - offsets[0]
 
 
-def text_parts(batch: pa.RecordBatch, column: str = "text", size: int = TEXT_BLOCK) -> Iterator[pa.RecordBatch]:
-    """Split a batch so that each part holds at most ``size`` bytes of text, or one text."""
+def text_parts(batch: pa.RecordBatch, column: str = "text", size: int = TEXT_BLOCK,
+               rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Split a batch so that each part holds at most ``size`` bytes of text, or one text, and at most ``rows`` texts."""
     offsets = text_bytes(batch.column(column))[1]
     at = 0
     while at < batch.num_rows:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
+        to = min(to, at + rows) if rows else to
         yield batch.slice(at, to - at)
         at = to
 

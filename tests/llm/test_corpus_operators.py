@@ -115,10 +115,12 @@ def test_benchmark_passages_are_found_with_words_replaced(spark, nothing):
     item = sentence(rnd, 30).split()
     swapped = [w if k % 9 else "other" for k, w in enumerate(item)]
     rows = [(1, sentence(rnd) + " " + " ".join(item) + "."), (2, " ".join(swapped).upper() + " " + sentence(rnd)),
-            (3, sentence(rnd, 90)), (4, None), (5, ""), (6, " ".join(item[:6]))]
-    items = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short")], "item_id bigint, text string")
+            (3, sentence(rnd, 90)), (4, None), (5, ""), (6, " ".join(item[:6])),
+            (10, sentence(rnd) + "; Who wrote the very first novel? " + sentence(rnd)), (11, "Who wrote the first very novel")]
+    items = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short"), (12, "who wrote the very first novel?")],
+                                  "item_id bigint, text string")
     found = decontamination.benchmark_overlaps(spark.createDataFrame(rows, "doc_id bigint, text string"), items)
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 7), (2, 7)}
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 7), (2, 7), (10, 12)}
     assert decontamination.benchmark_overlaps(nothing, items).count() == 0
 
 
@@ -213,6 +215,18 @@ def test_main_text_is_kept_inside_elements_with_misleading_names():
             assert main_text.main_text(page) == f"Title\n{long.strip()}"
 
 
+def test_main_text_keeps_parts_named_after_their_headings():
+    long, short = "A long sentence of the story goes on. " * 20, "A short part ends the story here. " * 4
+    parts = f"""<h1>Title</h1><p>{long}</p><h2 id="related-work">Related work</h2><p class="share-price">{short}</p>
+        <section id="social-effects"><h2>Social effects</h2><p>{short}</p></section>"""
+    comments = f"<div class='comment-list'><p>{short}</p></div><div class=related-posts><p>{short}</p></div>"
+    expected = f"Title\n{long.strip()}\nRelated work\n{short.strip()}\nSocial effects\n{short.strip()}"
+    assert main_text.main_text(f"<body><article>{parts}{comments}</article></body>") == expected
+    for name in ("discussion", "responses"):
+        page = f"<body><div class=story>{parts}</div><div id={name}><p>{short}</p></div></body>"
+        assert main_text.main_text(page) == expected
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rnd = random.Random(8)
     letters = {"en": "theandiswr", "de": "schungeitd", "fr": "leauxoique", "es": "ciondelosa"}
@@ -223,6 +237,11 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert found.filter("lang = lang_pred").count() >= 0.95 * found.count()
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 ## 4")], "doc_id bigint, text string")
     assert {(r.lang_pred, r.lang_score) for r in languages.identify(odd, model).collect()} == {("und", 0.0)}
+    unknown = languages.learn(table.withColumn("lang", F.lit(None).cast("string")))
+    assert {(r.lang_pred, r.lang_score) for r in languages.identify(table, unknown).collect()} == {("und", 0.0)}
+    assert languages.identify(table.filter("false"), model).count() == 0
+    long = "".join(rnd.choice(letters["fr"] + " ") for _ in range(3_000_000))
+    assert languages.predict(pa.array([long, "", long]), model)[0].tolist()[::2] == ["fr", "fr"]
 
 
 def test_quality_rules_hold_on_held_out_texts(spark):
