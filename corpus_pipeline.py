@@ -25,18 +25,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group of near duplicates, once.
+    """Keep one document of every group of near duplicates.
 
-    Documents without an id belong to no group and stay.
+    Documents are told apart by id and text together, so two texts under one id
+    are two documents, and rows that repeat both are one.
     """
-    extra = stored(near_duplicates(docs).filter("class_id != doc_id").select("doc_id"), "pipeline")
-    left = docs.join(small_side(extra), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
-    twice = stored(docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id"),
-                   "pipeline")
-    if twice.isEmpty():
-        return left
-    once = left.join(small_side(twice), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(small_side(twice), "doc_id", "left_anti").unionByName(once)
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    classes = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    extra = stored(classes.filter("class_id != doc_id").select(F.col("doc_id").alias("_key")), "pipeline")
+    left = keyed.join(small_side(extra), "_key", "left_anti")
+    twice = stored(keyed.groupBy("_key").count().filter("count > 1").select("_key"), "pipeline")
+    if not twice.isEmpty():
+        once = left.join(small_side(twice), "_key", "left_semi").dropDuplicates(["_key"])
+        left = left.join(small_side(twice), "_key", "left_anti").unionByName(once)
+    return left.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
