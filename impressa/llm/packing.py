@@ -30,9 +30,9 @@ CAPACITY = 2048
 #: Id that ends every document.
 END = 1
 #: Tokens that are packed together; each such group ends in less than one sequence of small pieces.
-TOKENS_AT_ONCE = 1 << 22
+TOKENS_AT_ONCE = 1 << 21
 #: Bytes of text whose words are encoded together.
-TEXT_AT_ONCE = 1 << 24
+TEXT_AT_ONCE = 1 << 23
 #: Words of Latin letters, each one character, and ASCII signs other than an apostrophe after them.
 PLAIN = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<signs>[!-&(-/:-@\[-`{-~]*)$"
 TOKENIZER = "word_bpe_49k.json"
@@ -68,8 +68,10 @@ class WordTokenizer:
         plain = pa.concat_arrays([stems, signs]).dictionary_encode()
         units = plain.dictionary
         lines = pa.ListArray.from_arrays(pa.array([*range(0, len(units), 1000), len(units)], pa.int32()), units)
-        found = self.plain.encode_batch_fast(pc.binary_join(lines, " ").to_pylist(), add_special_tokens=False)
-        ids = np.concatenate([np.array(e.ids, dtype=np.uint32) for e in found] or [np.empty(0, np.uint32)])
+        joined = pc.binary_join(lines, " ").to_pylist()
+        ids = [np.array(e.ids, dtype=np.uint32) for k in range(0, len(joined), 20)
+               for e in self.plain.encode_batch_fast(joined[k:k + 20], add_special_tokens=False)]
+        ids = np.concatenate(ids or [np.empty(0, np.uint32)])
         sizes = np.zeros(len(units), dtype=np.int64)
         sizes[pc.not_equal(units, "").to_numpy(zero_copy_only=False)] = np.diff(np.flatnonzero(self.ends_run[ids]), prepend=-1)
         odd = np.flatnonzero(parts.is_null())
