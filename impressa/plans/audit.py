@@ -303,7 +303,7 @@ FROM per p LEFT JOIN goals g USING (campaign_id)"""
 
 def published_plan_regret(spark: SparkSession, data_dir: str, current_hour: int = CURRENT_HOUR,
                           run_epoch: int = AUDIT_RUN, state_path: str | None = None,
-                          max_rounds: int = 1000) -> DataFrame:
+                          max_rounds: int | None = None) -> DataFrame:
     """Per campaign, what the published run buys in real zones against the maximal allocation.
 
     ``regret`` is the maximal allocation's impressions minus the plan's, so a

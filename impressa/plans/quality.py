@@ -23,7 +23,6 @@ from impressa.sources.tables import HOURLY_FORECASTS, hourly_forecasts, slot_for
 log = logging.getLogger(__name__)
 
 PLAN_DAY_START = 1773619200     # 2026-03-16 00:00 UTC
-LOGGED_ZONES = 100
 RAW_SLICE_KEY = ["zone_id", "hour", "country", "region", "banner_id", "campaign_id"]
 
 
@@ -96,13 +95,10 @@ def silent_zone_filter(spark: SparkSession, data_dir: str, current_hour: int = C
 
 
 def drop_silent_zones(hourly: DataFrame, requests: DataFrame, current_hour: int) -> DataFrame:
-    """Planning input without the rows of silent zones.
-
-    Logs how many zones go, and the ids of the largest LOGGED_ZONES of them.
-    """
+    """Planning input without the rows of silent zones, each of which is logged."""
     dropped = silent_zones(hourly, requests, current_hour)
-    largest = [r["zone_id"] for r in dropped.orderBy(F.desc("supply"), "zone_id").limit(LOGGED_ZONES).collect()]
-    log.info("silent zones dropped: %d, the largest being %s", dropped.count(), largest)
+    for zone in dropped.toLocalIterator():
+        log.info("silent zone %d dropped, with a forecast supply of %d", zone["zone_id"], zone["supply"])
     return hourly.join(dropped.select("zone_id"), "zone_id", "left_anti").select(*hourly.columns)
 
 

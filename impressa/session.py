@@ -93,6 +93,19 @@ def read_text(spark: SparkSession, path: str) -> str:
     return "\n".join(r.value for r in spark.read.text(path).collect())
 
 
+def put_in_place(spark: SparkSession, new: str, target: str, aside: str) -> None:
+    """Rename the finished folder ``new`` to ``target``; what was there is kept under the name ``aside``."""
+    jvm = spark.sparkContext._jvm
+    paths = [jvm.org.apache.hadoop.fs.Path(p) for p in (new, target, aside)]
+    fs = paths[0].getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for source, place in ((paths[1], paths[2]), (paths[0], paths[1])):
+        if source is paths[1] and not fs.exists(source):
+            continue
+        fs.mkdirs(place.getParent())
+        if not fs.rename(source, place):
+            raise OSError(f"cannot rename {source} to {place}")
+
+
 def attempt_path(base: str, name: str = "v") -> str:
     """A new folder name below ``base`` that no earlier run can have used.
 

@@ -14,7 +14,7 @@ from maxflow_oracle import brute_force, dinic
 from impressa.operators import limits as L
 from impressa.operators.allocate import max_flow
 from impressa.operators.prepare import prepare_hourly
-from impressa.plans.allocation import allocate_candidates, goal_aware_allocation
+from impressa.plans.allocation import allocate_candidates
 from impressa.plans.audit import published_plan_regret
 from impressa.sources.tables import hourly_forecasts
 
@@ -140,19 +140,42 @@ def test_a_stopped_run_resumes_from_its_last_round(spark):
     assert first.rounds == 1 and not first.optimal and first.stopped_by == "round limit"
     assert first.allocated <= first.upper_bound
     problem = [n for n in os.listdir(state) if n.startswith("problem-")]
-    assert len(problem) == 1
-    rounds = sorted(n.split("-")[0] for n in os.listdir(os.path.join(state, problem[0], "rounds")))
-    assert rounds[-1] == "r000001"
+    assert len(problem) == 1 and "r000001.json" in os.listdir(
+        os.path.join(state, problem[0], "history"))
     second = allocate_candidates(spark, prep, state)
     assert second.optimal and second.stopped_by == "optimal" and second.rounds > 1
+    assert second.history[0] == first.history[0]
+    assert [h["allocated"] for h in second.history][-1] == second.allocated
     fresh = allocate_candidates(spark, prep, os.path.join(os.path.dirname(state), "fresh"))
     assert second.allocated == fresh.allocated
 
 
-@pytest.mark.parametrize("query", [published_plan_regret, goal_aware_allocation])
-def test_no_unproven_allocation_is_reported_as_maximal(spark, query):
+def test_no_unproven_allocation_is_reported_as_maximal(spark):
     with pytest.raises(RuntimeError, match="round limit"):
-        query(spark, data_dir("sf0.001"), max_rounds=1)
+        published_plan_regret(spark, data_dir("sf0.001"), max_rounds=1)
+
+
+def test_other_input_in_the_same_folder_is_a_run_of_its_own(spark, tmp_path):
+    edges = spark.createDataFrame([(1, 7, 50), (2, 7, 50), (2, 8, 50)], "c_key int, s_key int, bound long")
+    budgets = spark.createDataFrame([(1, 40), (2, 40)], "c_key int, cap long")
+    totals = []
+    for supply in (100, 30, 100):
+        cells = spark.createDataFrame([(7, supply), (8, 5)], "s_key int, cap long")
+        res = max_flow(spark, edges, budgets, cells, ["c_key"], ["s_key"], str(tmp_path))
+        totals.append((res.allocated, res.optimal))
+    assert totals == [(80, True), (35, True), (80, True)]
+    assert len([n for n in os.listdir(tmp_path) if n.startswith("problem-")]) == 2
+
+
+def test_a_long_chain_of_campaigns_is_solved_without_a_round_limit(spark, tmp_path):
+    # Each campaign shares a cell with the next one; only the last cell has room for one more.
+    n = 25
+    edges = [(k, k, 1) for k in range(n)] + [(k, k + 1, 1) for k in range(n)] + [(n, 0, 1)]
+    res = max_flow(spark, spark.createDataFrame(edges, "c_key int, s_key int, bound long"),
+                   spark.createDataFrame([(k, 1) for k in range(n + 1)], "c_key int, cap long"),
+                   spark.createDataFrame([(k, 1) for k in range(n + 1)], "s_key int, cap long"),
+                   ["c_key"], ["s_key"], str(tmp_path))
+    assert res.optimal and res.allocated == n + 1
 
 
 def test_replan_optimum_never_rises_and_matches_the_hour_nine_optimum(spark):

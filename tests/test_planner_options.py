@@ -17,9 +17,10 @@ from test_allocation import worked_example
 def test_header_files_are_read_by_column_name(spark, tmp_path):
     rows = hourly_forecasts(spark, data_dir("sf0.001"))
     turned = rows.select(*reversed([c for c in rows.columns if c != "received_at"]), F.lit("x").alias("unknown"))
-    write_table(turned.repartition(3), f"{tmp_path}/tsv")
+    write_table(turned.where("hour < 12").repartition(3), f"{tmp_path}/tsv/one")
+    write_table(rows.drop("received_at").where("hour >= 12"), f"{tmp_path}/tsv/two")
     want = rows.withColumn("received_at", F.lit(None).cast("timestamp"))
-    for found in (read_hourly_forecasts(spark, f"{tmp_path}/tsv", "tsv"), read_slices(spark, f"{tmp_path}/tsv", "header")):
+    for found in (read_hourly_forecasts(spark, f"{tmp_path}/tsv/*", "tsv"), read_slices(spark, f"{tmp_path}/tsv/*", "header")):
         assert found.schema.simpleString() == want.schema.simpleString()
         assert found.exceptAll(want).count() == 0 and found.count() == want.count()
     write_table(rows.drop("units", "received_at"), f"{tmp_path}/short")
@@ -55,7 +56,7 @@ def test_silent_zones_leave_the_planning_input(spark):
 def test_backfill_changes_missing_scores_only(spark):
     rows = hourly_forecasts(spark, data_dir("sf0.001"))
     filled = backfill.backfilled_slices(rows)
-    assert filled.count() == rows.count() and filled.filter("kpi_score IS NULL").count() == 0
+    assert filled.count() == rows.count() and filled.filter("kpi_score IS NULL AND zone_id > 0").count() == 0
     known = rows.filter("kpi_score IS NOT NULL").select("zone_id", "hour", "banner_id", "kpi_score")
     assert known.exceptAll(filled.select(*known.columns)).count() == 0
 

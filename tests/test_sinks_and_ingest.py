@@ -22,9 +22,7 @@ def test_kpi_plan_files_round_trip(spark):
     plan = kpi_buying_plan(spark, d, root, current_hour=10, run_epoch=1773655200)
     rows = plan.collect()
     assert len(rows) == 5 and sorted(int(r["slice_id"].split("_")[0]) for r in rows) == list(range(5))
-    from impressa.session import latest_attempt
-    from impressa.sources.writers import current_plan_folder
-    for base in (current_plan_folder(spark, root), latest_attempt(spark, os.path.join(root, "2026_03_16_10"))):
+    for base in (os.path.join(root, "current"), os.path.join(root, "2026_03_16_10")):
         messages = [json.loads(line) for line in
                     spark.read.text(os.path.join(base, "plan_json")).toPandas()["value"]]
         assert len(messages) == 1 and messages[0]["buying_strategy_id"] == -1
@@ -33,6 +31,17 @@ def test_kpi_plan_files_round_trip(spark):
         assert tsv.count() == 5 and "KPI_TYPE" in tsv.columns
 
 
+def test_publishing_replaces_the_current_plan(spark, tmp_path):
+    from impressa.sources.writers import publish
+    for plan, epoch in (("old", 1773651600), ("new", 1773655200), ("newest", 1773655200)):
+        rows = spark.createDataFrame([(plan,)], "value string")
+        publish(spark, rows, rows, str(tmp_path), epoch)
+    for folder, plan in (("current", "newest"), ("2026_03_16_10", "newest"), ("2026_03_16_09", "old")):
+        assert [r.value for r in spark.read.option("header", True).csv(f"{tmp_path}/{folder}/plan_tsv").collect()] == [plan]
+        assert [r.value for r in spark.read.text(f"{tmp_path}/{folder}/plan_json").collect()] == [plan]
+    assert len(os.listdir(tmp_path / "replaced")) == 3
+
+
 def test_ingest_quarantines_bad_rows(spark):
     d = tempfile.mkdtemp(prefix="ingest-")
     good = hourly_forecasts(spark, data_dir("sf0.001")).limit(20)
