@@ -30,9 +30,9 @@ CAPACITY = 2048
 #: Id that ends every document.
 END = 1
 #: Tokens that are packed together; each such group ends in less than one sequence of small pieces.
-TOKENS_AT_ONCE = 1 << 21
+TOKENS_AT_ONCE = 1 << 20
 #: Bytes of text whose words are encoded together.
-TEXT_AT_ONCE = 1 << 23
+TEXT_AT_ONCE = 1 << 22
 #: Words of Latin letters, each one character, and ASCII signs other than an apostrophe after them.
 PLAIN = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<signs>[!-&(-/:-@\[-`{-~]*)$"
 TOKENIZER = "word_bpe_49k.json"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
 from collections.abc import Iterator
 
@@ -28,9 +29,25 @@ def text_bytes(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> tuple
     return data, offsets - offsets[0]
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark keeps its Python workers for later stages, so what they hold on to counts
+    against the executor as long as it lives.
+    """
+    pa.default_memory_pool().release_unused()
+    try:
+        ctypes.CDLL(None).malloc_trim(0)
+    except (AttributeError, OSError, TypeError):  # other systems have no such call
+        pass
+
+
 def text_parts(batch: pa.RecordBatch, column: str = "text", size: int = TEXT_BLOCK,
                rows: int | None = None) -> Iterator[pa.RecordBatch]:
-    """Split a batch so that each part holds at most ``size`` bytes of text, or one text, and at most ``rows`` texts."""
+    """Split a batch so that each part holds at most ``size`` bytes of text, or one text, and at most ``rows`` texts.
+
+    What the work on the parts has freed is given back after the last one.
+    """
     offsets = text_bytes(batch.column(column))[1]
     at = 0
     while at < batch.num_rows:
@@ -38,6 +55,7 @@ def text_parts(batch: pa.RecordBatch, column: str = "text", size: int = TEXT_BLO
         to = min(to, at + rows) if rows else to
         yield batch.slice(at, to - at)
         at = to
+    return_memory()
 
 
 def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
