@@ -48,9 +48,12 @@ def kpi_priorities(candidates: DataFrame, goal_inputs: DataFrame) -> DataFrame:
 
 
 def allocate_with_floors(spark: SparkSession, candidates: DataFrame, campaigns: DataFrame, cells: DataFrame,
-                         floors: DataFrame, state_path: str) -> FlowResult:
+                         floors: DataFrame, state_path: str, floor_rounds: int | None = None) -> FlowResult:
     """Largest allocation that, among all of them, misses the floors by the fewest impressions.
 
+    With ``floor_rounds`` the search for the fewest stops after so many rounds; the
+    total is the largest in any case.
+
     ``candidates`` hold the candidate key and ``bound``, ``campaigns`` and ``cells``
     their key and ``cap``, ``floors`` a ``floor_target`` per ``zone_id`` and ``hour``.
     """
@@ -62,13 +65,14 @@ def allocate_with_floors(spark: SparkSession, candidates: DataFrame, campaigns:
     bound = F.col("cap").alias("bound")
     none = [F.lit(None).cast(candidates.schema[c].dataType).alias(c) for c in L.CANDIDATE_KEY]
     rank = F.col("priority") if "priority" in candidates.columns else F.lit(0)
-    edges = (candidates.select(campaign.alias("source"), cell.alias("sink"), "bound", rank.alias("priority"), *L.CANDIDATE_KEY)
-             .union(inside.select(own, cell, bound, F.lit(0), *none))
-             .union(inside.select(own, floor, bound, F.lit(0), *none)))
+    edges = (candidates.select(campaign.alias("source"), cell.alias("sink"), "bound", rank.alias("priority"), *L.CANDIDATE_KEY,
+                               F.lit(0).cast("bigint").alias("start"))
+             .union(inside.select(own, cell, bound, F.lit(0), *none, "cap"))
+             .union(inside.select(own, floor, bound, F.lit(0), *none, F.lit(0).cast("bigint"))))
     sources = campaigns.select(campaign.alias("source"), "cap").union(inside.select(own, "cap"))
     sinks = inside.select(cell.alias("sink"), "cap").union(floors.select(floor, F.col("floor_target")))
-    filled = max_flow(spark, edges, sources, sinks, ["source"], ["sink"], f"{state_path}/floors")
-    require_optimal(filled)
+    filled = max_flow(spark, edges, sources, sinks, ["source"], ["sink"], f"{state_path}/floors",
+                      max_rounds=floor_rounds)
     start = filled.edges.where(F.col("campaign_id").isNotNull() & (F.col("flow") > 0)).select(
         *L.CANDIDATE_KEY, F.col("flow").alias("start"))
     return max_flow(spark, candidates.join(start, L.CANDIDATE_KEY, "left"), campaigns, cells, ["campaign_id"], L.CELL_KEY,
@@ -101,12 +105,12 @@ def goal_costs(allocation: DataFrame, floors: DataFrame, pacing: DataFrame, tier
 
 
 def goal_aware_allocation(spark: SparkSession, data_dir: str, current_hour: int = CURRENT_HOUR,
-                          state_path: str | None = None) -> DataFrame:
+                          state_path: str | None = None, floor_rounds: int | None = 8) -> DataFrame:
     """The allocation with the largest total less the cost of missed goals, as far as KPI tiers allow to tell.
 
-    It keeps the hard caps and the total of the largest allocation, misses fill
-    floors and pacing targets by the fewest impressions possible, and is never
-    worth less than the plain allocation.  What it reaches of every goal is
+    It keeps the hard caps and the total of the largest allocation.  The first
+    ``floor_rounds`` rounds fill the floors, nearly as far as possible; None goes on
+    until no allocation could fill them further.  What it reaches of every goal is
     written to ``goals`` below ``state_path``.
     """
     state_path = state_path or fresh_folder(spark, "goal_aware_allocation")
@@ -133,7 +137,8 @@ def goal_aware_allocation(spark: SparkSession, data_dir: str, current_hour: int
         log.info("%s: total %d, goals missed at a cost of %s, worth %.1f", name, result.allocated, costs, worth)
         return allocation, worth, costs.get("KPI tier", 0.0)
 
-    best, worth, missed = valued(allocate_with_floors(spark, bounded, campaigns, cells, floors, state_path), "goals")
+    best, worth, missed = valued(allocate_with_floors(spark, bounded, campaigns, cells, floors, state_path,
+                                                             floor_rounds), "goals")
     if missed > 0:
         plain, plain_worth, _ = valued(max_flow(spark, bounded, campaigns, cells, ["campaign_id"], L.CELL_KEY,
                                                 f"{state_path}/plain"), "plain_goals")
