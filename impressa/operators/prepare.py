@@ -9,6 +9,8 @@ and budget with headroom.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,25 +56,28 @@ def supplied(df: DataFrame) -> DataFrame:
     return df.where(F.coalesce(F.col("forecast") != 0, F.lit(True)))
 
 
-def campaign_rollup(rows: DataFrame, headroom: float = 1.0) -> DataFrame:
+def campaign_rollup(rows: DataFrame, headroom: float = 1.0, by: Sequence[str] = ()) -> DataFrame:
     """Per campaign, delivery summed over its distinct banner counter tuples.
 
+    ``by`` names further keys of rows that belong to separate plans.
+
     A banner whose rows disagree counts once per variant, as the counters are
     summed over distinct ``(banner, counters)`` tuples.  The quota is the
     largest over the campaign's rows and the units the least.
     """
-    tuples = rows.select("campaign_id", "banner_id", *COUNTERS).distinct()
-    sums = tuples.groupBy("campaign_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTERS])
-    other = rows.groupBy("campaign_id").agg(
+    keys = [*by, "campaign_id"]
+    tuples = rows.select(*keys, "banner_id", *COUNTERS).distinct()
+    sums = tuples.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTERS])
+    other = rows.groupBy(*keys).agg(
         F.countDistinct("banner_id").alias("banners"),
         F.max("needed_daily_quota").alias("needed_daily_quota"),
         F.min("units").alias("units"),
         F.max("skip_daily_goal").alias("skip_daily_goal"))
-    out = other.join(sums, "campaign_id")
+    out = other.join(sums, keys)
     out = out.withColumn("remaining", remaining_budget(
         F.col("skip_daily_goal"), F.col("needed_daily_quota"), F.col("today_impressions"),
         F.col("units"), F.col("lifetime_impressions"), headroom))
-    return out.select("campaign_id", "banners", *COUNTERS, "needed_daily_quota", "units", "remaining")
+    return out.select(*keys, "banners", *COUNTERS, "needed_daily_quota", "units", "remaining")
 
 
 def kept_daily_rows(hourly: DataFrame) -> DataFrame:

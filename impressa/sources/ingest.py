@@ -3,6 +3,7 @@ and the upsert of re-sent forecasts into a current-slices table."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
@@ -101,17 +102,17 @@ def ingest_slot_forecasts(spark: SparkSession, data_dir: str, output_root: str |
                         output_root or fresh_folder(spark, "ingest_slot_forecasts"))
 
 
-def latest_resends(rows: DataFrame) -> DataFrame:
+def latest_resends(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per slice key, the row received last; ties go to the greatest forecast, then
     today's delivery, then score (nulls lowest), then the rest of the row.
 
     The choice is a ``max`` over a struct, a partial aggregate: merging in any
-    order or in any batches gives the same rows.
+    order or in any batches gives the same rows.  ``by`` names further key columns.
     """
     order = ["received_at", "forecast", "today_impressions", "kpi_score"]
     rest = [c for c in HOURLY_COLUMNS if c not in order and c not in RESEND_KEY]
-    best = rows.groupBy(*RESEND_KEY).agg(F.max(F.struct(*order, *rest)).alias("_b"))
-    return best.select(*RESEND_KEY, "_b.*").select(*HOURLY_COLUMNS)
+    best = rows.groupBy(*by, *RESEND_KEY).agg(F.max(F.struct(*order, *rest)).alias("_b"))
+    return best.select(*by, *RESEND_KEY, "_b.*").select(*by, *HOURLY_COLUMNS)
 
 
 def merge_resends(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:

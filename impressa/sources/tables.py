@@ -87,11 +87,22 @@ PUBLISHED_PLANS = T.StructType([
     T.StructField("end_time", T.LongType()),
 ])
 
+# Ad requests by minute; ``banner_id`` is null when a request got no ad.
+SERVING_LOG = T.StructType([
+    T.StructField("zone_id", T.LongType()),
+    T.StructField("seen_at", T.TimestampType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("region", T.StringType()),
+    T.StructField("banner_id", T.LongType()),
+    T.StructField("requests", T.LongType()),
+])
+
 SCHEMAS = {
     "hourly_forecasts": HOURLY_FORECASTS,
     "slot_forecasts": SLOT_FORECASTS,
     "zone_requests": ZONE_REQUESTS,
     "published_plans": PUBLISHED_PLANS,
+    "serving_log": SERVING_LOG,
 }
 
 
@@ -127,6 +138,10 @@ def published_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "published_plans")
 
 
+def serving_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "serving_log")
+
+
 _TYPES = {"string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(),
           "boolean": T.BooleanType()}
 

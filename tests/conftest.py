@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["hourly_forecasts", "slot_forecasts", "zone_requests", "published_plans", "delivery_history"]
+TABLES = ["hourly_forecasts", "slot_forecasts", "zone_requests", "published_plans", "delivery_history", "serving_log"]
 
 
 def data_root() -> str:
