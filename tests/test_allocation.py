@@ -190,3 +190,38 @@ def test_replan_optimum_never_rises_and_matches_the_hour_nine_optimum(spark):
     cand = rows[9]["candidates"]
     from impressa.plans.inputs import allocation_candidates
     assert cand == allocation_candidates(spark, d).count()
+
+
+def test_cells_that_nobody_contests_are_settled_without_a_search(spark, tmp_path):
+    # Campaign k has a cell of its own and shares the next one; together they can afford less than the supply.
+    n = 30
+    edges = [(k, 2 * k, 9) for k in range(n)] + [(k, 2 * k + 1, 9) for k in range(n)] + [(k, 2 * k - 1, 9) for k in range(1, n)]
+    res = max_flow(spark, spark.createDataFrame(edges, "c_key int, s_key int, bound long"),
+                   spark.createDataFrame([(k, 9) for k in range(n)], "c_key int, cap long"),
+                   spark.createDataFrame([(s, 7) for s in range(2 * n)], "s_key int, cap long"),
+                   ["c_key"], ["s_key"], str(tmp_path))
+    assert res.optimal and res.allocated == 9 * n
+    assert all(h["edges_left"] is not None for h in res.history)
+
+
+def test_settled_edges_and_searched_edges_together_keep_caps_and_reach_the_optimum(spark, tmp_path):
+    rng = random.Random(5)
+    camps, cells, edges = {}, {}, []
+    for pid in range(12):
+        for k in range(8):
+            camps[(pid, k)] = rng.randint(0, 60)
+        for k in range(14):
+            cells[(pid, k)] = rng.randint(0, 12 + 3 * pid)
+        edges += [((pid, rng.randrange(8)), (pid, rng.randrange(14)), rng.randint(0, 40)) for _ in range(45)]
+    res = max_flow(spark, spark.createDataFrame([(*c, s[1], b) for c, s, b in edges], "pid int, c int, s int, bound long")
+                   .withColumnsRenamed({"c": "c_key", "s": "s_key"}),
+                   spark.createDataFrame([(*c, cap) for c, cap in camps.items()], "pid int, c_key int, cap long"),
+                   spark.createDataFrame([(*s, cap) for s, cap in cells.items()], "pid int, s_key int, cap long"),
+                   ["pid", "c_key"], ["pid", "s_key"], str(tmp_path))
+    assert res.optimal and res.allocated == dinic(camps, cells, edges)
+    flows = res.edges.collect()
+    assert len(flows) == len(edges) and all(0 <= r["flow"] <= r["bound"] for r in flows)
+    for caps, key in ((camps, "c_key"), (cells, "s_key")):
+        for node, cap in caps.items():
+            assert sum(r["flow"] for r in flows if (r["pid"], r[key]) == node) <= cap
+    assert {h["edges_left"] is None for h in res.history} == {True, False}
