@@ -225,3 +225,26 @@ def test_settled_edges_and_searched_edges_together_keep_caps_and_reach_the_optim
         for node, cap in caps.items():
             assert sum(r["flow"] for r in flows if (r["pid"], r[key]) == node) <= cap
     assert {h["edges_left"] is None for h in res.history} == {True, False}
+
+
+def test_replanning_repeats_only_contested_cells_per_hour(spark, tmp_path):
+    from impressa.plans.allocation import replan_optimum_by_hour
+    from impressa.sources.tables import HOURLY_FORECASTS
+    rng = random.Random(3)
+    # Slices made up for the test: zones 1 and 2 are fought over, every other zone has one campaign.
+    quota = {c: rng.randint(30, 90) for c in range(1, 7)}
+    supply = {(z, h): rng.randint(5, 25) for z in range(1, 9) for h in range(24)}
+    slices = [(z, h, c) for z, h in supply for c in quota if z <= 2 or z == c + 2]
+    blank = dict.fromkeys(HOURLY_FORECASTS.names)
+    rows = [tuple({**blank, "hour": h, "zone_id": z, "country": "US", "region": "NY", "forecast": supply[z, h], "banner_id": c,
+                   "campaign_id": c, "needed_daily_quota": quota[c], "skip_daily_goal": False,
+                   "is_programmatic": False}.values()) for z, h, c in slices]
+    spark.createDataFrame(rows, HOURLY_FORECASTS).write.parquet(f"{tmp_path}/data/hourly_forecasts.parquet")
+    got = {r["current_hour"]: r for r in replan_optimum_by_hour(spark, f"{tmp_path}/data", f"{tmp_path}/state").collect()}
+    for hour in range(24):
+        ahead = [(c, (z, h), quota[c]) for z, h, c in slices if h >= hour]
+        assert got[hour]["candidates"] == len(ahead)
+        assert got[hour]["optimum"] == dinic(quota, supply, ahead), hour
+    problem = next(n for n in os.listdir(f"{tmp_path}/state") if n.startswith("problem-"))
+    repeated = spark.read.parquet(f"{tmp_path}/state/{problem}/edges")
+    assert repeated.where("zone_id > 2").isEmpty() and repeated.count() < sum(h + 1 for _, h, _ in slices)
