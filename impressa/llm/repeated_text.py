@@ -80,6 +80,22 @@ def _batch(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
                                       list(columns))
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the compressed text, for joins: a shuffle writes every text to disk."""
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [text.as_buffer() if text.is_valid else None for text in batch.column("text")]
+            yield _batch(doc_id=batch.column("doc_id"), size=pa.array([t.size if t else 0 for t in texts], pa.int64()),
+                         packed=pa.array([pa.compress(t, "zstd", asbytes=True) if t else None for t in texts], pa.binary()))
+
+    return docs.select("doc_id", "text").mapInArrow(packed, "doc_id bigint, size bigint, packed binary")
+
+
+def _unpacked(size: pa.Scalar, packed: pa.Scalar) -> bytes:
+    """The bytes of a text; none if it is null or empty."""
+    return pa.decompress(packed.as_buffer(), size.as_py(), "zstd", asbytes=True) if size.as_py() else b""
+
+
 def _repeated_grams(texts: DataFrame) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,8 +124,8 @@ def _compared(texts: DataFrame, differing: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, spans in zip(*[batch.column(k) for k in range(3)]):
-                data, spans = text.as_py().encode(), spans.values.flatten()
+            for doc_id, size, packed, spans in zip(*[batch.column(k) for k in range(4)]):
+                data, spans = _unpacked(size, packed), spans.values.flatten()
                 first, last = spans[2].to_numpy(), spans[3].to_numpy()
                 parts = pa.array([data[a:b + LENGTH] for a, b in zip(first, last)], pa.binary())
                 yield _batch(gram=spans[0], parts=spans[1], doc_id=np.full(len(first), doc_id.as_py()), first=first,
@@ -144,7 +160,7 @@ def _compared(texts: DataFrame, differing: DataFrame) -> DataFrame:
             ends = np.append(np.flatnonzero(new)[1:] - 1, len(row) - 1) if len(row) else np.empty(0, int)
             yield _batch(doc_id=batch.column("doc_id").to_numpy()[row[new]], first=at[new], last=at[ends])
 
-    pieces = (texts.join(by_doc, "doc_id").select("doc_id", "text", "spans")
+    pieces = (_packed(texts).join(by_doc, "doc_id").select("doc_id", "size", "packed", "spans")
               .mapInArrow(cut, "gram bigint, parts int, doc_id bigint, first bigint, content binary"))
     dealt = pieces.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return (dealt.repartition("gram", "part").sortWithinPartitions("gram", "part", "doc_id", "first")
@@ -185,8 +201,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, runs in zip(batch.column("text"), batch.column("runs")):
-                data, removed, spans = (text.as_py() or "").encode(), 0, 0
+            for size, packed, runs in zip(*[batch.column(c) for c in ("size", "packed", "runs")]):
+                data, removed, spans = _unpacked(size, packed), 0, 0
                 if runs.is_valid and len(runs):
                     first, last = (c.to_numpy() for c in runs.values.flatten())
                     change = np.zeros(len(data) + 1, dtype=np.int32)
@@ -201,7 +217,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                          n_removed=pa.array(n_removed, pa.int64()), n_spans=pa.array(n_spans, pa.int64()),
                          kept=pa.array(rest, pa.binary()))
 
-    every = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(runs, "doc_id", "left")
+    every = _packed(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")).join(runs, "doc_id", "left")
     return every.mapInArrow(kept, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 

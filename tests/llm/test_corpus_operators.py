@@ -253,3 +253,12 @@ def test_quality_rules_hold_on_held_out_texts(spark):
     late = scored.filter("doc_id BETWEEN 300 AND 399")
     assert late.filter("(score >= 0.5) = (label = 1)").count() >= 95
     assert scored.filter("score BETWEEN 0 AND 1").count() == 401
+
+
+def test_texts_are_compressed_for_joins(spark):
+    from impressa.llm.repeated_text import _packed, _unpacked
+
+    texts = ["a long line, " * 50, "", None, "Île-de-France"]
+    rows = _packed(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert len(rows[0]["packed"]) < 100
+    assert [_unpacked(pa.scalar(r["size"]), pa.scalar(r["packed"], pa.binary())).decode() for r in rows] == [t or "" for t in texts]
