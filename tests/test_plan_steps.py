@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from impressa.plans.buying import bought_candidates
+from conftest import data_dir
+from impressa.plans.buying import bought_candidates, lite_buying_plan
 
 ROWS = "zone_id bigint, hour int, country string, region string, banner_id bigint, campaign_id bigint, kpi_type string"
 
@@ -20,3 +21,8 @@ def test_bought_candidates_sum_up_their_own_rows(spark):
     out = bought_candidates(allocation, rows, F.max("kpi_type").alias("kpi_type"))
     assert {(r["banner_id"], r["flow"], r["kpi_type"], r["country"], r["region"]) for r in out.collect()} == {
         (5, 4, "Pacing", "US", "NY"), (0, 1, "A", "US", "NY"), (None, 2, "B", "US", "NY")}
+
+
+def test_the_reduced_plan_is_computed_once(spark, tmp_path):
+    plan = lite_buying_plan(spark, data_dir("sf0.001"), str(tmp_path))
+    assert plan.inputFiles() and all("/plan/" in path for path in plan.inputFiles())
