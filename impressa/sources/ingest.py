@@ -21,6 +21,8 @@ SLOT_COLUMNS = [f.name for f in SLOT_FORECASTS.fields]
 #: Files whose layout is checked at the same time.
 FOOTERS_AT_ONCE = 16
 RESEND_KEY = ["zone_id", "banner_id", "campaign_id", "hour", "country", "region"]
+#: Of several rows of a slice, the one that is greatest by these columns counts.
+RESEND_ORDER = ["received_at", "forecast", "today_impressions", "kpi_score"]
 
 
 def check_layout(found: T.StructType, declared: T.StructType, name: str) -> None:
@@ -109,9 +111,8 @@ def latest_resends(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The choice is a ``max`` over a struct, a partial aggregate: merging in any
     order or in any batches gives the same rows.  ``by`` names further key columns.
     """
-    order = ["received_at", "forecast", "today_impressions", "kpi_score"]
-    rest = [c for c in HOURLY_COLUMNS if c not in order and c not in RESEND_KEY]
-    best = rows.groupBy(*by, *RESEND_KEY).agg(F.max(F.struct(*order, *rest)).alias("_b"))
+    rest = [c for c in HOURLY_COLUMNS if c not in RESEND_ORDER and c not in RESEND_KEY]
+    best = rows.groupBy(*by, *RESEND_KEY).agg(F.max(F.struct(*RESEND_ORDER, *rest)).alias("_b"))
     return best.select(*by, *RESEND_KEY, "_b.*").select(*by, *HOURLY_COLUMNS)
 
 

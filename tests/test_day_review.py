@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck
+from impressa.operators.allocate import max_flow
 from impressa.operators.prepare import prepare_hourly
 from impressa.plans.allocation import allocate_candidates
 from impressa.plans.delivery import PLAN_DELIVERY_BY_RUN_SQL, delivery_by_run, plan_delivery_by_run
 from impressa.plans.quality import PLAN_DAY_START, silent_zones
+from impressa.plans import replay as day_replay
 from impressa.plans.replay import planning_day_replay, slice_versions
 from impressa.session import fresh_folder
 from impressa.sources.ingest import latest_resends
@@ -63,3 +65,28 @@ def test_replay_equals_a_plan_of_the_rows_known_then(spark):
         left = known.join(silent, "zone_id", "left_anti")
         best = allocate_candidates(spark, prepare_hourly(left, hour), fresh_folder(spark, "allocation"))
         assert tuple(replay[hour]) == (hour, known.count(), silent.count(), best.allocated)
+
+
+def test_replay_searches_only_cells_that_several_campaigns_can_buy(spark, tmp_path, monkeypatch):
+    def row(hour, campaign, forecast, received=at(-1), banner=1, **more):
+        values = {"hour": hour, "zone_id": 5, "banner_id": banner, "campaign_id": campaign, "forecast": forecast, "country": "US",
+                  "received_at": received, "needed_daily_quota": 100, "skip_daily_goal": False, **more}
+        return tuple(values.get(f.name) for f in HOURLY_FORECASTS.fields)
+
+    # Campaign 1 alone can buy 70 in hour 10 and, with another banner, 50 in hour 12; both can buy 30 in hour 20.
+    # From run 4 on, hour 20 has only 20.
+    rows = [row(10, 1, 70), row(12, 1, 50, banner=2), row(20, 1, 30), row(20, 2, 30), row(20, 2, 20, at(3))]
+    spark.createDataFrame(rows, HOURLY_FORECASTS).write.parquet(f"{tmp_path}/hourly_forecasts.parquet")
+    spark.createDataFrame([(5, at(0), None, None, None, 1)], SERVING_LOG).write.parquet(f"{tmp_path}/serving_log.parquet")
+    searched = []
+
+    def search(spark, edges, *args):
+        searched.extend(edges.select("current_hour", "campaign_id", "hour").collect())
+        return max_flow(spark, edges, *args)
+
+    monkeypatch.setattr(day_replay, "max_flow", search)
+    got = {r["current_hour"]: r["optimum"] for r in planning_day_replay(spark, str(tmp_path)).collect()}
+    assert got == {h: 130 if h < 4 else 120 if h <= 10 else 70 if h <= 12 else 20 if h <= 20 else 0 for h in range(24)}
+    assert {r["hour"] for r in searched} == {20}
+    # Up to hour 10, campaign 1 has spent its budget where it is alone.
+    assert {r["current_hour"] for r in searched if r["campaign_id"] == 1} == set(range(11, 21))
