@@ -10,6 +10,7 @@ backfill of missing KPI scores.
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,12 +166,19 @@ def approx_zone_supply_quantiles(spark: SparkSession, data_dir: str, accuracy: i
 
 
 def approx_campaign_cell_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct cells per campaign from a HyperLogLog++ sketch (1% relative error)."""
+    """Distinct cells per campaign from a HyperLogLog sketch (1% relative error).
+
+    The sketch of a campaign with few cells is small, and Spark builds most sketches one
+    after the other, so a task's memory does not grow with the number of campaigns.
+    """
     hf = hourly_forecasts(spark, data_dir).where(F.col("zone_id") > 0)
     cell = F.xxhash64(F.col("zone_id"), F.col("hour"), F.coalesce(F.col("country"), F.lit("\u0000null")),
                       F.col("country").isNull(), F.coalesce(F.col("region"), F.lit("\u0000null")),
                       F.col("region").isNull())
-    return hf.groupBy("campaign_id").agg(F.approx_count_distinct(cell, rsd).cast("double").alias("cells_estimate"))
+    # The relative error is 0.83 over the square root of the sketch's 2 ** size registers.
+    size = min(21, max(4, math.ceil(2 * math.log2(0.83 / rsd))))
+    return hf.groupBy("campaign_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(cell, size)).cast("double").alias("cells_estimate"))
 
 
 def approx_heavy_zones(spark: SparkSession, data_dir: str, threshold: float = 0.009) -> DataFrame:
