@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from impressa.operators import limits as L
+from impressa.plans.allocation import independent_allocation_components
 from impressa.plans.quality import approx_campaign_cell_counts
 from impressa.sources.tables import HOURLY_FORECASTS
 
@@ -38,3 +39,13 @@ def test_feasibility_goes_by_the_greatest_type_of_a_candidate(spark):
         (1, "Pacing", 0.4, 0.25, True), (3, "Interaction", 0.2, 0.2, False)}
     # Rows are not sorted by candidate: only the few types of each campaign are compared as text.
     assert not [line for line in plan(found).splitlines() if "SortAggregate" in line and "features" in line]
+
+
+def test_components_count_every_cell_once(spark, tmp_path):
+    cells = {1: [1, 2], 2: [2, 3], 3: [3], 4: [9], 5: [9, 10]}
+    rows = [{"campaign_id": c, "zone_id": z, "hour": 10, "country": "US", "banner_id": b}
+            for c, zones in cells.items() for z in zones for b in (1, 2)]
+    found = independent_allocation_components(spark, forecasts(spark, tmp_path, rows))
+    assert {tuple(r) for r in found.collect()} == {(1, 3, 3, 10, 30, 300), (4, 2, 2, 6, 20, 200)}
+    # Counting distinct values in one step would copy every candidate per count.
+    assert "Expand" not in plan(found)
