@@ -64,3 +64,16 @@ def test_costs_of_missed_goals(spark):
     assert found == {("fill floor", 1, None): 8.0, ("fill floor", 3, None): 10.0, ("pacing", None, None): 15.0,
                      ("KPI tier", None, 1): 0.0, ("KPI tier", None, 2): 0.0, ("KPI tier", None, 3): 10.0}
     assert L.CANDIDATE_KEY == [c.split()[0] for c in KEY.split(", ")]
+
+
+def test_cells_that_nobody_can_fill_are_not_searched_one_by_one(spark, tmp_path):
+    """Fifty cells with ample supply are one edge of their campaign in the search for the largest total."""
+    edges = [(z, 9, "a", 0, 7, 3) for z in range(50)]
+    result = allocate_with_floors(
+        spark, spark.createDataFrame(edges, f"{KEY}, bound bigint"), spark.createDataFrame([(7, 20)], "campaign_id bigint, cap bigint"),
+        spark.createDataFrame([(z, 9, "a", 10) for z in range(50)], "zone_id bigint, hour int, features string, cap bigint"),
+        spark.createDataFrame([(4, 9, 2, 1.0)], "zone_id bigint, hour int, floor_target bigint, penalty double"), str(tmp_path))
+    assert spark.read.parquet(f"{result.state_path}/edges").count() == 1
+    flows = {r.zone_id: r.flow for r in result.edges.collect()}
+    assert (len(flows), sum(flows.values()), max(flows.values())) == (50, 20, 3)
+    assert flows[4] >= 2
