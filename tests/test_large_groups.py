@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from impressa.operators import limits as L
+from impressa.operators.allocate import max_flow
 from impressa.plans.allocation import independent_allocation_components
 from impressa.plans.quality import approx_campaign_cell_counts
 from impressa.sources.tables import HOURLY_FORECASTS
@@ -49,3 +50,14 @@ def test_components_count_every_cell_once(spark, tmp_path):
     assert {tuple(r) for r in found.collect()} == {(1, 3, 3, 10, 30, 300), (4, 2, 2, 6, 20, 200)}
     # Counting distinct values in one step would copy every candidate per count.
     assert "Expand" not in plan(found)
+
+
+def test_edges_of_an_allocation_are_not_broadcast(spark, tmp_path):
+    """An edge table can be small on disk and large in memory, so joins of two of them sort both sides."""
+    edges = spark.createDataFrame([(c, s, 2) for c in range(3) for s in range(3)], "campaign int, cell int, bound int")
+    caps = [spark.createDataFrame([(k, 4) for k in range(3)], f"{name} int, cap int") for name in ("campaign", "cell")]
+    bought = max_flow(spark, edges, *caps, ["campaign"], ["cell"], str(tmp_path)).edges.where("flow > 0")
+    plan = bought._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "HashJoin [e#" in line or "HashJoin [c#" in line and "_pb#" in line]
+    assert "SortMergeJoin [e#" in plan and not joins
+    assert sum(r.flow for r in bought.collect()) == 12
