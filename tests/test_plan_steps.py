@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from impressa.operators import limits as L
-from impressa.plans.buying import bought_candidates, lite_buying_plan
+from impressa.plans.buying import bought_candidates, ctr_tier_report, lite_buying_plan
 
 ROWS = "zone_id bigint, hour int, country string, region string, banner_id bigint, campaign_id bigint, kpi_type string"
 
@@ -37,3 +37,14 @@ def test_bought_candidates_sum_up_their_own_rows(spark):
 def test_the_reduced_plan_is_computed_once(spark, tmp_path):
     plan = lite_buying_plan(spark, data_dir("sf0.001"), str(tmp_path))
     assert plan.inputFiles() and all("/plan/" in path for path in plan.inputFiles())
+
+
+def test_tier_report_broadcasts_no_candidates(spark):
+    """Ten impressions at a rate of 0.02 against a goal of 0.03: only the last tier is missed."""
+    key = "zone_id bigint, hours string, features string, banner_id bigint, campaign_id bigint"
+    slots = spark.createDataFrame([(1, "9", "a", 5, 7, "CTR", 0.03, 0.02, 60)],
+                                  f"{key}, kpi_type string, kpi_goal double, kpi_forecast double, needed_daily_quota bigint")
+    report = ctr_tier_report(slots, spark.createDataFrame([(1, "9", "a", 5, 7, 10)], f"{key}, buy_at_most bigint"))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "HashJoin [zone_id#" not in plan and "HashJoin [campaign_id#" not in plan
+    assert {r.tier: (round(r.shortfall, 9), r.penalty) for r in report.collect()} == {1: (0.0, 10), 2: (0.0, 10), 3: (0.1, 10)}
